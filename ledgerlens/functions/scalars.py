@@ -55,7 +55,7 @@ def period_label(first: Column, last: Column) -> Column:
 
 def _two_decimals(x: Column) -> Column:
     """A double printed with exactly two decimals, halves rounded away from zero."""
-    cents = F.round(x.cast("decimal(38,10)"), 2)
+    cents = F.round(x.cast("decimal(38,10)"), 2).cast("double")
     return F.format_string("%.2f", cents)
 
 

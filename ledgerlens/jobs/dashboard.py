@@ -107,6 +107,11 @@ def trend_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.trend(sales_window(spark, tables_dir), "qty", "counterparty", 5, "month")
 
 
+def trend_weekly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly revenue of the top five categories plus Other, the dashboard's default weekly chart."""
+    return reports.trend(sales_window(spark, tables_dir), "revenue", "category", 5, "week")
+
+
 def distribution_top(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue of the top five categories and Other, largest first."""
     return reports.distribution(sales_window(spark, tables_dir), "revenue", "category", 5)
