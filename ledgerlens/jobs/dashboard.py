@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.model import DateFilter, Filters
 from ledgerlens.operators import filters as flt
+from ledgerlens.plans import dashboard as bundle
 from ledgerlens.plans import reports
 from ledgerlens.sources.sales import bounds_frame
 
@@ -145,3 +146,8 @@ def detail_table_all(spark: SparkSession, tables_dir: str) -> DataFrame:
 def kpi_summary_filtered(spark: SparkSession, tables_dir: str) -> DataFrame:
     """KPI cards under a dimension filter and no date filter."""
     return reports.kpi_summary(sales_window(spark, tables_dir), Filters({"category": ["Kitchenware"]}))
+
+
+def dashboard_bundle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All seven tables of the default view (revenue by category, top five), stacked as JSON records."""
+    return bundle.stacked(bundle.dashboard(sales_window(spark, tables_dir)))

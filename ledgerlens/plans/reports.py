@@ -216,6 +216,17 @@ def trends(
     return {i: trend_from_sums(window, daily, top, top_n, i) for i in intervals}
 
 
+def distribution_from_sums(sums: DataFrame, top_n: int) -> DataFrame:
+    """Top members and ``Other`` from per-member (or per-bucket-and-member) sums."""
+    top = top_of(sums, top_n)
+    labels = series_domain(top)
+    folded = fold_other(sums, top, "member", top_n).groupBy("dimension_value").agg(F.sum("value").alias("value"))
+    gated = folded.join(maybe_broadcast(labels, top_n + 1), "dimension_value", "left_semi")
+    return gated.select("dimension_value", F.col("value").cast("double")).orderBy(
+        F.col("value").desc_nulls_last(), F.col("dimension_value").asc_nulls_last()
+    )
+
+
 def distribution(
     window: SalesWindow,
     metric: str = "revenue",
@@ -227,16 +238,87 @@ def distribution(
 
     ``Other`` appears only when it has rows; no ranked member gives no rows.
     """
-    sums = member_sums(_rows(window, filters), metric, dimension)
-    top = top_of(sums, top_n)
-    labels = series_domain(top)
-    folded = fold_other(sums, top, "member", top_n).groupBy("dimension_value").agg(F.sum("value").alias("value"))
-    gated = folded.join(maybe_broadcast(labels, top_n + 1), "dimension_value", "left_semi")
-    return gated.select("dimension_value", F.col("value").cast("double")).orderBy(
-        F.col("value").desc_nulls_last(), F.col("dimension_value").asc_nulls_last()
+    return distribution_from_sums(member_sums(_rows(window, filters), metric, dimension), top_n)
+
+
+def partial_sums() -> list:
+    """Additive partial aggregates of the four measures, merged later by summing."""
+    return [
+        F.sum("amount_usd").alias("revenue"),
+        F.sum("profit_usd").alias("profit"),
+        F.sum("margin_pct").alias("margin_sum"),
+        F.count(F.col("margin_pct")).alias("margin_n"),
+        F.sum("qty").alias("qty"),
+    ]
+
+
+def _merged(cond=None) -> list:
+    def pick(c: str):
+        return F.col(c) if cond is None else F.when(cond, F.col(c))
+
+    n = F.sum(pick("margin_n"))
+    return [
+        F.sum(pick("revenue")),
+        F.sum(pick("profit")),
+        F.when(n > 0, F.sum(pick("margin_sum")) / n),
+        F.sum(pick("qty")),
+    ]
+
+
+def kpi_from_partials(partials: DataFrame, window: SalesWindow, custom: bool, split_months: int = KPI_SPLIT_MONTHS) -> DataFrame:
+    """KPI rows from per-day partial sums (``date, revenue, profit, margin_sum, margin_n, qty``)."""
+    names = [n for n, _ in KPI_METRICS]
+    if custom:
+        sums = partials.agg(*[c.alias(f"{n}_cur") for c, n in zip(_merged(), names)])
+    else:
+        anchor = F.lit(window.end).cast("date")
+        split = F.add_months(anchor, -split_months)
+        start = F.add_months(anchor, -window.months)
+        d = F.col("date")
+        cur = _merged((d > split) & (d <= anchor))
+        prev = _merged((d >= start) & (d <= split))
+        sums = partials.agg(
+            *[c.alias(f"{n}_cur") for c, n in zip(cur, names)], *[c.alias(f"{n}_prev") for c, n in zip(prev, names)]
+        )
+    records = F.array(
+        *[
+            F.struct(
+                F.lit(n).alias("metric"),
+                F.coalesce(F.col(f"{n}_cur"), F.lit(0.0)).alias("value"),
+                (F.lit(None) if custom else F.coalesce(F.col(f"{n}_prev"), F.lit(0.0))).cast("double").alias("prev"),
+            )
+            for n in names
+        ]
+    )
+    long = sums.select(F.inline(records))
+    if custom:
+        return long.select(
+            "metric",
+            F.col("value").cast("double"),
+            "prev",
+            F.lit(0.0).alias("growth"),
+            F.lit("Custom Selection").alias("current_period"),
+            F.lit(None).cast("string").alias("prev_period"),
+        )
+    return long.select(
+        "metric",
+        F.col("value").cast("double"),
+        "prev",
+        kpi_growth("value", "prev").alias("growth"),
+        period_label(split, anchor).alias("current_period"),
+        period_label(start, split).alias("prev_period"),
     )
 
 
+def master_from_partials(partials: DataFrame) -> DataFrame:
+    """The master table from per-member partial sums (``member`` and the partial columns)."""
+    revenue, profit, margin, qty = _merged()
+    out = partials.groupBy(F.col("member").alias("name")).agg(
+        revenue.alias("revenue"), profit.alias("profit"), margin.alias("margin"), qty.alias("qty")
+    )
+    return out.select(*TABLE_COLUMNS).orderBy(*table_order())
+
+
 # ---------------------------------------------------------------- tables
 
 
