@@ -3,8 +3,8 @@
 The KPI cards, the three trends, the distribution and the master table all
 derive from one aggregate of the filtered window per sale day and legend
 member (the metric's sum plus additive partials of the four measures). That
-aggregate is checkpointed to the session's checkpoint folder, so the six
-tables read it back instead of scanning the sales again. Only the drill-down
+aggregate is written once under the session's checkpoint folder, so the
+six tables read it back instead of scanning the sales again. Only the drill-down
 table, at item grain, needs its own scan.
 """
 
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ledgerlens.model import NO_FILTERS, Filters, check_dimension, metric_column
 from ledgerlens.operators.filters import apply_filters
 from ledgerlens.plans import reports
+from ledgerlens.session import materialize
 from ledgerlens.sources.sales import SalesWindow
 
 INTERVALS = ("day", "week", "month")
@@ -40,7 +41,7 @@ def dashboard(
     daily = rows.groupBy(F.col("date"), F.col(d).alias("member")).agg(
         F.sum(F.col(m)).alias("value"), *reports.partial_sums()
     )
-    daily = daily.checkpoint(eager=True)
+    daily = materialize(daily, "dashboard_daily_sums")
     sums = daily.select(F.col("date").alias("sort_key"), "member", "value")
     tables: dict[str, DataFrame] = {"kpi": reports.kpi_from_partials(daily, window, custom=f.date.is_active)}
     if window.has_anchor:

@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -28,3 +28,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def job_folder(spark: SparkSession, job: str, run: str | None = None) -> str:
     """A folder for one run of ``job`` under the checkpoint root; a new one unless ``run`` is given."""
     return os.path.join(checkpoint_root(spark), "ledgerlens", job, run or uuid.uuid4().hex)
+
+
+def materialize(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the checkpoint folder and read it back.
+
+    This cuts the lineage like a checkpoint, but computes ``df`` only once
+    (a reliable RDD checkpoint recomputes its input to write it), and the
+    table lives in the shared folder, so losing an executor loses nothing.
+    """
+    path = job_folder(df.sparkSession, job)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
