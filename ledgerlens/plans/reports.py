@@ -2,19 +2,21 @@
 
 Each report reads the windowed rows, applies the shared filter set, and
 aggregates once. Where a report ranks members (trends and distributions) the
-ranking runs on the aggregated member sums of the same plan, so Spark scans
-the table once and reuses the aggregate's shuffle for both branches.
+ranking runs first on the aggregated member sums and yields at most N names;
+the report then folds the other members into ``Other`` with a literal list,
+so no join and no repeated branch scans the table again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.functions.scalars import kpi_growth, period_label
 from ledgerlens.model import (
     KPI_METRICS,
+    OTHER,
     NO_FILTERS,
     DateFilter,
     Filters,
@@ -150,7 +152,7 @@ def member_sums(rows: DataFrame, metric: str, dimension: str, grain: str | None
 
 
 def top_of(sums: DataFrame, top_n: int) -> DataFrame:
-    """Top members of per-member (or per-bucket-and-member) sums."""
+    """Top members of per-member (or per-bucket-and-member) sums, as a DataFrame of ``top_member``."""
     totals = sums.groupBy("member").agg(F.sum("value").alias("total"))
     return rank_top(totals, top_n)
 
@@ -177,6 +179,17 @@ def trend_from_sums(window: SalesWindow, sums: DataFrame, top: DataFrame, top_n:
     )
 
 
+def top_names(sums: DataFrame, top_n: int) -> list[str]:
+    """The top members' names, collected: at most ``top_n`` strings, a bounded result."""
+    return [r["top_member"] for r in top_of(sums, top_n).collect()]
+
+
+def fold_names(member: str, names: list[str]) -> Column:
+    """A member's series: itself if among ``names``, else ``Other`` (null members included)."""
+    c = F.col(member)
+    return F.when(c.isin(names), c).otherwise(F.lit(OTHER)) if names else F.lit(OTHER)
+
+
 def trend(
     window: SalesWindow,
     metric: str = "revenue",
@@ -190,12 +203,32 @@ def trend(
     Members are ranked over the whole filtered range, not per bucket. The
     calendar spans the whole window whatever the date filter, so buckets the
     filter excludes read 0. No ranked member gives no rows.
+
+    The ranking runs first and returns at most ``top_n`` names; the chart is
+    then one aggregate over the rows, folding other members into ``Other``
+    with a literal list, so the table is scanned twice in all (ranking and
+    chart), each time reading only the date, dimension and metric columns.
     """
     check_interval(interval)
     if not window.has_anchor:
         return _empty_trend(window)
     sums = member_sums(_rows(window, filters), metric, dimension, interval)
-    return trend_from_sums(window, sums, top_of(sums, top_n), top_n, interval)
+    names = top_names(sums, top_n)
+    if not names:
+        return _empty_trend(window)
+    folded = sums.groupBy("sort_key", fold_names("member", names).alias("dimension_value")).agg(
+        F.sum("value").alias("value")
+    )
+    series = sorted(set(names) | {OTHER})
+    spark = window.rows.sparkSession
+    grid = series_grid(spark.createDataFrame([(s,) for s in series], "dimension_value string"), window.start, window.end, interval)
+    filled = gap_fill(F.broadcast(grid), folded, ["sort_key", "dimension_value"])
+    return filled.select(
+        F.col("sort_key").cast("date"),
+        "dimension_value",
+        F.col("value").cast("double"),
+        bucket_label("sort_key", interval).alias("time_label"),
+    )
 
 
 def trends(
@@ -237,8 +270,17 @@ def distribution(
     """Metric sum of the top members and of all the rest as ``Other``, largest first.
 
     ``Other`` appears only when it has rows; no ranked member gives no rows.
+    The top names are ranked first (at most ``top_n`` strings), then one
+    aggregate folds the rest into ``Other``.
     """
-    return distribution_from_sums(member_sums(_rows(window, filters), metric, dimension), top_n)
+    sums = member_sums(_rows(window, filters), metric, dimension)
+    names = top_names(sums, top_n)
+    if not names:
+        return sums.select(F.col("member").alias("dimension_value"), F.col("value").cast("double")).where(F.lit(False))
+    folded = sums.groupBy(fold_names("member", names).alias("dimension_value")).agg(F.sum("value").alias("value"))
+    return folded.select("dimension_value", F.col("value").cast("double")).orderBy(
+        F.col("value").desc_nulls_last(), F.col("dimension_value").asc_nulls_last()
+    )
 
 
 def partial_sums() -> list:
