@@ -212,13 +212,13 @@ def trend(
     check_interval(interval)
     if not window.has_anchor:
         return _empty_trend(window)
-    sums = member_sums(_rows(window, filters), metric, dimension, interval)
-    names = top_names(sums, top_n)
+    rows = _rows(window, filters)
+    names = top_names(member_sums(rows, metric, dimension), top_n)
     if not names:
         return _empty_trend(window)
-    folded = sums.groupBy("sort_key", fold_names("member", names).alias("dimension_value")).agg(
-        F.sum("value").alias("value")
-    )
+    folded = rows.groupBy(
+        time_bucket("date", interval).alias("sort_key"), fold_names(check_dimension(dimension), names).alias("dimension_value")
+    ).agg(F.sum(F.col(metric_column(metric))).alias("value"))
     series = sorted(set(names) | {OTHER})
     spark = window.rows.sparkSession
     grid = series_grid(spark.createDataFrame([(s,) for s in series], "dimension_value string"), window.start, window.end, interval)
@@ -273,11 +273,14 @@ def distribution(
     The top names are ranked first (at most ``top_n`` strings), then one
     aggregate folds the rest into ``Other``.
     """
-    sums = member_sums(_rows(window, filters), metric, dimension)
+    rows = _rows(window, filters)
+    sums = member_sums(rows, metric, dimension)
     names = top_names(sums, top_n)
     if not names:
         return sums.select(F.col("member").alias("dimension_value"), F.col("value").cast("double")).where(F.lit(False))
-    folded = sums.groupBy(fold_names("member", names).alias("dimension_value")).agg(F.sum("value").alias("value"))
+    folded = rows.groupBy(fold_names(check_dimension(dimension), names).alias("dimension_value")).agg(
+        F.sum(F.col(metric_column(metric))).alias("value")
+    )
     return folded.select("dimension_value", F.col("value").cast("double")).orderBy(
         F.col("value").desc_nulls_last(), F.col("dimension_value").asc_nulls_last()
     )
