@@ -11,6 +11,9 @@ proportional to that file, not to the table.
 
 from __future__ import annotations
 
+import calendar
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,6 +24,13 @@ from ledgerlens.streaming.drops import drop_stream
 from ledgerlens.streaming.state import VersionedTable, hadoop_path
 
 
+def add_months(day: dt.date, months: int) -> dt.date:
+    """Month arithmetic as Spark's ``add_months``: a day missing from the target month clamps to its end."""
+    y, m = divmod(day.month - 1 + months, 12)
+    year, month = day.year + y, m + 1
+    return dt.date(year, month, min(day.day, calendar.monthrange(year, month)[1]))
+
+
 def publish_window_stream(
     spark: SparkSession, source: str, folder: str, files_per_trigger: int = 1, months: int = WINDOW_MONTHS
 ) -> StreamingQuery:
@@ -31,28 +41,25 @@ def publish_window_stream(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         dated = batch.withColumn("date", sale_day("date")).where(F.col("date").isNotNull())
+        days = sorted(r[0] for r in dated.select("date").distinct().collect())
         prev = manifest.read(manifest.latest(before=batch_id))
         prev_end = None if prev is None else prev.first()["end_date"]
-        latest = dated.agg(F.max("date")).first()[0]
-        candidates = [d for d in (prev_end, latest) if d is not None]
-        end = max(candidates) if candidates else None
-        if end is None:
+        candidates = [d for d in (prev_end, days[-1] if days else None) if d is not None]
+        if not candidates:
             return
-        start = spark.range(1).select(F.add_months(F.lit(end), -months)).first()[0]
-        fresh = dated.where(F.col("date").between(F.lit(start), F.lit(end)))
-        days = [r[0] for r in fresh.select("date").distinct().collect()]
+        end = max(candidates)
+        start = add_months(end, -months)
         (
-            fresh.withColumn("day", F.col("date"))
+            dated.where(F.col("date").between(F.lit(start), F.lit(end)))
+            .withColumn("day", F.col("date"))
             .withColumn("batch", F.lit(batch_id))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("day", "batch")
             .parquet(rows_path)
         )
-        written_days.update(days)
-        record = spark.createDataFrame(
-            [(start, end, batch_id)], "start_date date, end_date date, last_batch long"
-        )
+        written_days.update(d for d in days if start <= d <= end)
+        record = spark.createDataFrame([(start, end, batch_id)], "start_date date, end_date date, last_batch long")
         manifest.write(record.coalesce(1), batch_id)
         for d in sorted(x for x in written_days if x < start):
             fs, p, _ = hadoop_path(spark, f"{rows_path}/day={d.isoformat()}")
