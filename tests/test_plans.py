@@ -55,3 +55,10 @@ def test_top_list_is_broadcast_not_shuffled(spark, tables):
     plan = _plan(bulk.distribution_all_dimensions(spark, tables))
     assert "BroadcastHashJoin" in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_per_group_top_n_is_limited_before_the_shuffle(spark, tables):
+    df = bulk.top_items_per_counterparty(spark, tables)
+    df.collect()
+    final = _plan(df).split("== Initial Plan ==")[0]
+    assert "WindowGroupLimit" in final and "Partial" in final
