@@ -6,10 +6,22 @@ whole table, with digests in the place of texts so that results stay small.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.bpe import decode_tokens, encode_texts, ranks_file
 from ledgerlens.llm.line_dedup import apply_keep_bitmaps, line_keep_bitmaps
+from ledgerlens.llm.packing import pack_documents
+
+#: Ends each document in a packed sequence.
+END_ID = 2
+
+
+def vocabulary(spark: SparkSession, name: str) -> bytes:
+    """A tokenizer file of the folder that TOKENIZER_DIR names."""
+    return ranks_file(spark, os.path.join(os.environ["TOKENIZER_DIR"], name))
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -23,3 +35,20 @@ def shared_lines_dropped(spark: SparkSession, tables_dir: str) -> DataFrame:
     counted = docs.withColumn("n_lines", F.length("text") - F.length(F.replace("text", F.lit("\n"), F.lit(""))) + F.lit(1).cast("long"))
     kept = apply_keep_bitmaps(counted, line_keep_bitmaps(docs, min_docs=10))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document cut and packed into training sequences of 1024 tokens, with each piece's place and checksum."""
+    return pack_documents(table(spark, tables_dir, "documents"), vocabulary(spark, "byte_bpe_50k.json"), END_ID)
+
+
+def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's token ids and the bytes they decode to, as digests."""
+    ranks = vocabulary(spark, "byte_bpe_50k.tiktoken")
+    tokens = encode_texts(table(spark, tables_dir, "documents").select("doc_id", "text"), ranks, packed=True).drop("text")
+    return decode_tokens(tokens, ranks).select(
+        "doc_id",
+        (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
