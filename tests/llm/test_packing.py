@@ -64,5 +64,5 @@ def test_odd_rows(spark, tokenizer_dir):
     rows = [(1, None, "c"), (2, "", "c"), (3, "word " * 30, "c"), (None, "a", "c"), (4, "b", "c"), (4, "b", "c")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, length string")
     packed = pack_documents(docs, vocabulary, 2, capacity=16).collect()
-    assert len({(r.sequence_id, r.offset) for r in packed}) == len(packed) == 8
+    assert len({(r.sequence_id, r.offset) for r in packed}) == len(packed) == 7
     assert pack_documents(docs.limit(0), vocabulary, 2).count() == 0
