@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.bpe import decode_tokens, encode_texts, ranks_file
+from ledgerlens.llm.chat import format_conversations, read_conversations
 from ledgerlens.llm.line_dedup import apply_keep_bitmaps, line_keep_bitmaps
 from ledgerlens.llm.packing import pack_documents
+from ledgerlens.llm.top_vectors import nearest_vectors, whole_components
 
 #: Ends each document in a packed sequence.
 END_ID = 2
@@ -52,3 +54,23 @@ def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten embeddings with the highest inner product for every hundredth one."""
+    vectors = table(spark, tables_dir, "embeddings").select("vec_id", whole_components(F.col("embedding")).alias("vector"))
+    return nearest_vectors(vectors.where("vec_id % 100 = 0"), vectors, k=10)
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Conversations formatted for training and read back: digests of the turns and of all text under the loss mask."""
+    formatted = format_conversations(turns)
+    whole = F.concat_ws("", F.transform("turns", lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n"))))
+    return read_conversations(formatted).select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(whole.cast("binary"), 256).alias("turns_sha256"),
+        F.length("loss_text").cast("long").alias("loss_chars"),
+        F.sha2(F.col("loss_text").cast("binary"), 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
