@@ -8,9 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.llm import language, quality
 from ledgerlens.llm.bpe import decode_tokens, encode_texts, ranks_file
 from ledgerlens.llm.chat import format_conversations, read_conversations
 from ledgerlens.llm.line_dedup import apply_keep_bitmaps, line_keep_bitmaps
@@ -74,3 +75,23 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
         F.sha2(F.col("loss_text").cast("binary"), 256).alias("loss_sha256"),
         F.length("formatted").cast("long").alias("formatted_chars"),
     )
+
+
+def _id_remainder(parts: int) -> Column:
+    """Deals documents to folds by their id alone."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's quality score, learnt from four fifths of the labels."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = table(spark, tables_dir, "labels").where(_id_remainder(5) != 0)
+    scored = quality.score(docs, quality.train(docs, labels))
+    return scored.select("doc_id", (_id_remainder(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's language, learnt from two thirds of the documents."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    found = language.identify(docs.drop("lang"), language.train(docs.where(_id_remainder(3) != 1)))
+    return found.select("doc_id", (_id_remainder(3) == 1).alias("held_out"), "lang_pred", "score")
