@@ -85,7 +85,7 @@ def apply_keep_bitmaps(docs: DataFrame, bitmaps: DataFrame, id_col: str = "doc_i
     of that name in ``docs`` is replaced.
     """
     marks = bitmaps.select(F.col(id_col).alias("__marked"), F.col("n_dropped").alias("__dropped"), F.col("bitmap").alias("__bitmap"))
-    joined = docs.drop("n_dropped").join(marks, F.col(id_col) == F.col("__marked"), "left").drop("__marked")
+    joined = docs.drop("n_dropped").join(marks.hint("merge"), F.col(id_col) == F.col("__marked"), "left").drop("__marked")
     schema = T.StructType([f for f in docs.drop("n_dropped").schema if f.name != text_col] + [T.StructField(text_col, T.StringType()), T.StructField("n_dropped", T.LongType())])
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
