@@ -15,6 +15,7 @@ from ledgerlens.llm import language, quality
 from ledgerlens.llm.bpe import decode_tokens, encode_texts, ranks_file
 from ledgerlens.llm.chat import format_conversations, read_conversations
 from ledgerlens.llm.line_dedup import apply_keep_bitmaps, line_keep_bitmaps
+from ledgerlens.llm.near_duplicates import near_duplicate_groups
 from ledgerlens.llm.packing import pack_documents
 from ledgerlens.llm.top_vectors import nearest_vectors, whole_components
 
@@ -95,3 +96,8 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
     found = language.identify(docs.drop("lang"), language.train(docs.where(_id_remainder(3) != 1)))
     return found.select("doc_id", (_id_remainder(3) == 1).alias("held_out"), "lang_pred", "score")
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's group of near copies: at least 90 % of all three-word shingles in common."""
+    return near_duplicate_groups(table(spark, tables_dir, "documents"), percent=90, n=3)
