@@ -17,6 +17,7 @@ from ledgerlens.llm.chat import format_conversations, read_conversations
 from ledgerlens.llm.line_dedup import apply_keep_bitmaps, line_keep_bitmaps
 from ledgerlens.llm.near_duplicates import near_duplicate_groups
 from ledgerlens.llm.packing import pack_documents
+from ledgerlens.llm.repeated_passages import remove_repeats
 from ledgerlens.llm.top_vectors import nearest_vectors, whole_components
 
 #: Ends each document in a packed sequence.
@@ -101,3 +102,10 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's group of near copies: at least 90 % of all three-word shingles in common."""
     return near_duplicate_groups(table(spark, tables_dir, "documents"), percent=90, n=3)
+
+
+def repeats_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the passages of 50 bytes or more that an earlier one has, as a digest."""
+    return remove_repeats(table(spark, tables_dir, "documents").select("doc_id", "text")).select(
+        "doc_id", (F.octet_length("kept") + F.col("n_removed")).alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )

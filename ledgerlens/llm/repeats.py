@@ -25,28 +25,26 @@ _SCHEMA = "key long, key2 long, doc long, item long, first_doc long, n_docs long
 _NAMES = ["key", "key2", "doc", "item", "first_doc", "n_docs", "kind"]
 
 
-def shared_keys(rows: DataFrame, min_docs: int, job: str) -> DataFrame:
+def shared_keys(rows: DataFrame, min_docs: int, job: str, both: bool = True) -> DataFrame:
     """The rows (key, key2, doc, item: all long, not null) whose key is in at least ``min_docs`` documents.
 
+    With ``both`` the key is the pair of key and key2, else key alone.
     ``first_doc`` is the smallest document with the key. Rows that repeat are
     all returned; a document counts once for a key. No rows give no rows.
     """
-    ordered = (
-        rows.select("key", "key2", "doc", "item")
-        .repartitionByRange("key", "key2", "doc")
-        .sortWithinPartitions("key", "key2", "doc", "item")
-    )
-    found = materialize(ordered.mapInArrow(lambda batches: _stream(batches, min_docs), _SCHEMA), job)
+    keys = ["key", "key2"] if both else ["key"]
+    ordered = rows.select("key", "key2", "doc", "item").repartitionByRange(*keys, "doc").sortWithinPartitions(*keys, "doc", "item")
+    found = materialize(ordered.mapInArrow(lambda batches: _stream(batches, min_docs, both), _SCHEMA), job)
     # At most two totals for each partition, however many rows there are.
     ends = (
         found.where(F.col("kind") == _TOTAL)
-        .groupBy("key", "key2")
+        .groupBy(*keys)
         .agg(F.min("first_doc").alias("first_doc"), F.sum("n_docs").alias("n_docs"))
         .where(F.col("n_docs") >= min_docs)
         .drop("n_docs")
     )
     columns = ["key", "key2", "doc", "item", "first_doc"]
-    opened = found.where(F.col("kind") == _OPEN).drop("first_doc").join(F.broadcast(ends), ["key", "key2"])
+    opened = found.where(F.col("kind") == _OPEN).drop("first_doc").join(F.broadcast(ends), keys)
     return found.where(F.col("kind") == _FOUND).select(columns).unionByName(opened.select(columns))
 
 
@@ -72,7 +70,7 @@ def _total(run: _Run) -> pa.RecordBatch:
     return _batch([np.array([x], np.int64) for x in (*run.key, run.first, 0)], run.first, run.docs, _TOTAL)
 
 
-def _stream(batches: Iterator[pa.RecordBatch], min_docs: int) -> Iterator[pa.RecordBatch]:
+def _stream(batches: Iterator[pa.RecordBatch], min_docs: int, both: bool = True) -> Iterator[pa.RecordBatch]:
     run: _Run | None = None
     held = [np.zeros(0, np.int64)] * 4
     begun = False
@@ -83,7 +81,7 @@ def _stream(batches: Iterator[pa.RecordBatch], min_docs: int) -> Iterator[pa.Rec
         if not begun:  # the first key may have rows in the partition before
             run, begun = _Run((int(rows[0][0]), int(rows[1][0])), int(rows[2][0]), True), True
         if run is not None:
-            other = np.flatnonzero((rows[0] != run.key[0]) | (rows[1] != run.key[1]))
+            other = np.flatnonzero((rows[0] != run.key[0]) | (both & (rows[1] != run.key[1])))
             n = int(other[0]) if len(other) else len(rows[0])
             if n:
                 run.take(rows[2][:n])
@@ -96,7 +94,7 @@ def _stream(batches: Iterator[pa.RecordBatch], min_docs: int) -> Iterator[pa.Rec
         rows = [np.concatenate(x) for x in zip(held, rows, strict=True)]
         key, key2, doc, _ = rows
         new = np.ones(len(key), bool)
-        new[1:] = (key[1:] != key[:-1]) | (key2[1:] != key2[:-1])
+        new[1:] = (key[1:] != key[:-1]) | (both & (key2[1:] != key2[:-1]))
         fresh = new.copy()
         fresh[1:] |= doc[1:] != doc[:-1]
         starts = np.flatnonzero(new)
