@@ -11,17 +11,29 @@ from ledgerlens.session import materialize
 def components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of the edges (a, b: long): the smallest node it is connected with.
 
-    Each round takes the smallest label among a node and its neighbours, then
-    the label's own label, so the distance covered doubles. Labels are written
-    to the shared folder each round; only a yes or no comes to the driver.
+    Each round moves every node to its smallest neighbour's place and keeps only
+    the edges between places, so the graph shrinks fast, long chains included.
+    Tables are written to the shared folder each round; only a yes or no comes
+    to the driver. Edges from a node to itself are left out, and so are nodes
+    without other edges.
     """
-    both = materialize(edges.select("a", "b").union(edges.select("b", "a")).distinct(), "edges")
-    labels = materialize(both.groupBy(F.col("a").alias("node")).agg(F.least(F.col("node"), F.min("b")).alias("component")), "labels")
-    while True:
-        near = both.join(labels, both["b"] == labels["node"]).groupBy(F.col("a").alias("node")).agg(F.min("component").alias("near"))
-        lower = labels.join(near, "node").select("node", "component", F.least("component", "near").alias("near"))
-        jump = labels.select(F.col("node").alias("near"), F.col("component").alias("far"))
-        new = materialize(lower.join(jump, "near", "left").select("node", F.least("near", "far").alias("component"), F.col("component").alias("old")), "labels")
-        labels = new.select("node", "component")
-        if new.where("component < old").isEmpty():
-            return labels
+    left = materialize(_between(edges), "edges")
+    places = None
+    while places is None or not left.isEmpty():
+        both = left.union(left.select("b", "a"))
+        moved = both.groupBy(F.col("a").alias("node")).agg(F.least(F.col("node"), F.min("b")).alias("place"))
+        jump = moved.select(F.col("node").alias("place"), F.col("place").alias("next"))
+        moved = materialize(moved.join(jump, "place").select("node", F.col("next").alias("place")), "places")
+        ends = [moved.select(F.col("node").alias(n), F.col("place").alias(f"place_{n}")) for n in ("a", "b")]
+        left = materialize(_between(left.join(ends[0], "a").join(ends[1], "b").select(F.col("place_a").alias("a"), F.col("place_b").alias("b"))), "edges")
+        if places is None:
+            places = moved.withColumnRenamed("place", "component")
+        else:
+            then = moved.select(F.col("node").alias("component"), "place")
+            places = materialize(places.join(then, "component", "left").select("node", F.coalesce("place", "component").alias("component")), "places")
+    return places
+
+
+def _between(edges: DataFrame) -> DataFrame:
+    """Each edge once, without those from a node to itself."""
+    return edges.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
