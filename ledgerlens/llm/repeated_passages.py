@@ -19,14 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlens.llm.repeats import shared_keys
 from ledgerlens.llm.run_length_index import found_earlier
 from ledgerlens.llm.text import prefix_hash, slices, span_hash, utf8
 from ledgerlens.session import materialize
 
 #: Bytes of a string that counts as a passage.
 LENGTH = 50
-_SHORT = 16
+_SHORT = 12
 _MOST = 64  # strings in a stretch; more only occur in periodic text
 _BATCH = 1 << 20
 
@@ -67,6 +66,49 @@ def _stretch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in (key, content, ids[first + row], start * 128 + size)], names=["key", "key2", "doc", "item"])
 
 
+_COPY, _EDGE, _OPEN = 0, 1, 2
+
+
+def _sorted_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From stretches sorted by representative, content and document: copies, edges of copies, and what can't be told here.
+
+    The first and the last representative of a partition may have rows in the
+    next one; their rows are passed on as they are.
+    """
+    held: list[list[np.ndarray]] = []
+    begun = False
+    for batch in _with_end(batches):
+        rows = None if batch is None else [batch.column(i).to_numpy() for i in range(4)]
+        if rows is not None and (not len(rows[0]) or held and rows[0][-1] == held[-1][0][0]):
+            held += [rows] if len(rows[0]) else []
+            continue
+        if rows is not None:
+            held.append(rows)
+        if not held:
+            continue
+        key, content, doc, item = (np.concatenate(x) for x in zip(*held, strict=True))
+        cut = int(np.searchsorted(key, key[-1]))
+        held = [[x[cut:] for x in (key, content, doc, item)]] if batch is not None else []
+        opened = key == key[-1] if batch is None else np.zeros(len(key), bool)
+        if not begun:
+            opened |= key == key[0]
+            begun = cut > 0 or batch is None
+        stop = len(key) if batch is None else cut
+        key, content, doc, item, opened = (x[:stop] for x in (key, content, doc, item, opened))
+        if not stop:
+            continue
+        new_key = np.concatenate([[True], key[1:] != key[:-1]])
+        new = new_key | np.concatenate([[True], content[1:] != content[:-1]])
+        start = np.flatnonzero(new)
+        first = doc[start][np.cumsum(new) - 1]
+        runs = np.flatnonzero(new_key)
+        mixed = (np.add.reduceat(new.astype(np.int64), runs) > 1)[np.cumsum(new_key) - 1]
+        for kind, chosen in ((_COPY, (doc > first) & ~opened), (_EDGE, (doc == first) & mixed & ~opened), (_OPEN, opened)):
+            if chosen.any():
+                hashes = [x[chosen] if kind else np.zeros(int(chosen.sum()), np.int64) for x in (key, content)]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (*hashes, doc[chosen], item[chosen], np.full(int(chosen.sum()), kind, np.int32))], names=["key", "key2", "doc", "item", "kind"])
+
+
 def _edge_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         data, at = utf8(batch.column("text"))
@@ -128,13 +170,18 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     added = ["kept", "n_removed", "n_spans"]
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
     hashed = texts.where("doc is not null").mapInArrow(_stretch_rows, "key long, key2 long, doc long, item long")
-    met = shared_keys(hashed, 2, "stretches", both=False).drop("first_doc")
-    copies = shared_keys(met, 2, "copied-stretches")
-    whole = copies.where("doc > first_doc").select("doc", F.expr("item div 128").alias("start"), F.expr("item % 128").alias("size"))
+    ordered = hashed.repartitionByRange("key", "key2", "doc").sortWithinPartitions("key", "key2", "doc", "item")
+    found = materialize(ordered.mapInArrow(_sorted_out, "key long, key2 long, doc long, item long, kind int"), "stretches")
+    opened = found.where(F.col("kind") == _OPEN)
+    firsts = opened.groupBy("key", "key2").agg(F.min("doc").alias("first_doc"))
+    mixed = firsts.groupBy("key").agg(F.min("key2").alias("least"), F.max("key2").alias("most")).where("least < most").select("key")
+    opened = opened.join(firsts, ["key", "key2"])
+    whole = found.where(F.col("kind") == _COPY).select("doc", "item").union(opened.where("doc > first_doc").select("doc", "item"))
+    whole = whole.select("doc", F.expr("item div 128").alias("start"), F.expr("item % 128").alias("size"))
 
     # Where contents differ around a representative, one holder of each content is enough.
-    mixed = met.groupBy("key").agg(F.min("key2").alias("least"), F.max("key2").alias("most")).where("least < most").select("key")
-    edges = materialize(met.join(mixed, "key"), "edges-of-copies")
+    columns = ["key", "key2", "doc", "item"]
+    edges = found.where(F.col("kind") == _EDGE).select(columns).union(opened.where("doc = first_doc").join(mixed, "key").select(columns))
     holders = edges.groupBy("key", "key2").agg(F.min(F.struct("doc", "item")).alias("at")).select("key", "key2", "at.doc", "at.item")
     contents = texts.join(holders.hint("merge"), "doc").select("key", "key2", "doc", "item", "text").mapInArrow(_edge_texts, "key long, key2 long, doc long, content binary")
     matches = contents.repartition("key").sortWithinPartitions("key", "doc").mapInArrow(_edge_matches, "key long, key2 long, first long, size long")
