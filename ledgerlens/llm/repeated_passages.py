@@ -26,18 +26,25 @@ from ledgerlens.session import materialize
 #: Bytes of a string that counts as a passage.
 LENGTH = 50
 _SHORT = 12
+_SIDE = (LENGTH - _SHORT) // 2  # a string holds this many bytes before its representative or behind it
+_ANY = 0xFFFF  # in the place of a side that is not known
 _MOST = 64  # strings in a stretch; more only occur in periodic text
 _BATCH = 1 << 20
 
 
 def stretches(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, ...]:
-    """(row, representative, content hash, first string, number of strings) of all stretches."""
+    """(row, representative, content, first string, number of strings) of all stretches.
+
+    ``content`` has 32 bits of the whole stretch's hash and 16 each of the
+    representative with the bytes before it and behind it. Strings of two
+    stretches can only be equal if one of these sides is.
+    """
     count = len(data) - LENGTH + 1
     if count <= 0:
         return (np.zeros(0, np.int64),) * 5
     prefix = prefix_hash(data)
     begin = np.arange(len(data) - _SHORT + 1)
-    least = span_hash(prefix, begin, begin + _SHORT)
+    short = least = span_hash(prefix, begin, begin + _SHORT)
     width, wanted = 1, LENGTH - _SHORT + 1
     while 2 * width <= wanted:
         least = np.minimum(least[:-width], least[width:])
@@ -55,7 +62,27 @@ def stretches(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, ...]:
     number = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
     start = np.repeat(start, parts) + number * _MOST
     size = np.minimum(np.repeat(size, parts) - number * _MOST, _MOST)
-    return row[start], least[start].view(np.int64), span_hash(prefix, start, start + size + LENGTH - 1).view(np.int64), start - at[row[start]], size
+    place, sure = _place(short, least[start], start, size, wanted)
+    row = row[start]
+    before = span_hash(prefix, np.maximum(place - _SIDE, at[row]), place + _SHORT) >> np.uint64(49)
+    behind = span_hash(prefix, place, np.minimum(place + _SHORT + _SIDE, at[row + 1])) >> np.uint64(49)
+    sides = np.where(sure, before << np.uint64(16) | behind, np.uint64(_ANY << 16 | _ANY))
+    content = span_hash(prefix, start, start + size + LENGTH - 1) & np.uint64(0xFFFFFFFF00000000) | sides
+    return row, least[start].view(np.int64), content.view(np.int64), start - at[row], size
+
+
+def _place(short: np.ndarray, wanted: np.ndarray, start: np.ndarray, size: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where each stretch's representative stands, and whether it stands there alone."""
+    places, times = [], []
+    for begin in (start, start + size - 1):  # what is in the first and in the last string is in all of them
+        place, n = np.zeros(len(start), np.int64), np.zeros(len(start), np.int64)
+        for i in range(width):
+            same = short[begin + i] == wanted
+            place[same] = begin[same] + i
+            n += same
+        places.append(place)
+        times.append(n)
+    return places[0], (places[0] == places[1]) & (times[0] == 1) & (times[1] == 1)
 
 
 def _stretch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,13 +129,23 @@ def _sorted_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start = np.flatnonzero(new)
         first = doc[start][np.cumsum(new) - 1]
         runs = np.flatnonzero(new_key)
-        mixed = (np.add.reduceat(new.astype(np.int64), runs) > 1)[np.cumsum(new_key) - 1]
+        mixed = _may_share(content[start], (np.cumsum(new_key) - 1)[start], len(runs))[np.cumsum(new) - 1]
         for kind, chosen in ((_COPY, (doc > first) & ~opened), (_EDGE, (doc == first) & mixed & ~opened), (_OPEN, opened)):
             if chosen.any():
                 hashes = [x[chosen] if kind else np.zeros(int(chosen.sum()), np.int64) for x in (key, content)]
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in (*hashes, doc[chosen], item[chosen], np.full(int(chosen.sum()), kind, np.int32))], names=["key", "key2", "doc", "item", "kind"])
 
 
+def _may_share(content: np.ndarray, run: np.ndarray, runs: int) -> np.ndarray:
+    """Which distinct contents have a side in common with another one of the same representative."""
+    out = np.zeros(len(content), bool)
+    for side in (content >> 16 & _ANY, content & _ANY):
+        _, which, times = np.unique(run << 16 | side, return_inverse=True, return_counts=True)
+        out |= times[which] > 1
+    unsure = np.bincount(run, (content & _ANY) == _ANY, runs) > 0
+    return out | unsure[run] & (np.bincount(run, minlength=runs) > 1)[run]
+
+
 def _edge_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         data, at = utf8(batch.column("text"))
