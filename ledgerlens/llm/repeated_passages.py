@@ -29,7 +29,7 @@ _SHORT = 12
 _SIDE = (LENGTH - _SHORT) // 2  # a string holds this many bytes before its representative or behind it
 _ANY = 0xFFFF  # in the place of a side that is not known
 _MOST = 64  # strings in a stretch; more only occur in periodic text
-_BATCH = 1 << 20
+_BATCH = 1 << 18
 
 
 def stretches(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -73,16 +73,18 @@ def stretches(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, ...]:
 
 def _place(short: np.ndarray, wanted: np.ndarray, start: np.ndarray, size: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Where each stretch's representative stands, and whether it stands there alone."""
-    places, times = [], []
-    for begin in (start, start + size - 1):  # what is in the first and in the last string is in all of them
-        place, n = np.zeros(len(start), np.int64), np.zeros(len(start), np.int64)
-        for i in range(width):
-            same = short[begin + i] == wanted
-            place[same] = begin[same] + i
-            n += same
-        places.append(place)
-        times.append(n)
-    return places[0], (places[0] == places[1]) & (times[0] == 1) & (times[1] == 1)
+    place, times = np.zeros(len(start), np.int64), np.zeros(len(start), np.int64)
+    live = np.arange(len(start))
+    for i in range(width + _MOST - 1):
+        if i >= width:  # only the later strings of a stretch reach this far
+            live = live[size[live] > i - width + 1]
+            if not len(live):
+                break
+        at = start[live] + i
+        same = live[short[at] == wanted[live]]
+        place[same] = start[same] + i
+        times[same] += 1
+    return place, times == 1
 
 
 def _stretch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
