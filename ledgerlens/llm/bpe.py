@@ -110,7 +110,7 @@ class BatchCodec:
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """(ids, row offsets) for runs of rows, in order; null and empty texts have no ids."""
-        for _, data, at in slices(texts, 4 << 20):
+        for _, data, at in slices(texts, 2 << 20):
             rows = len(at) - 1
             if not len(data):
                 yield np.zeros(0, np.uint32), np.zeros(rows + 1, np.int64)
