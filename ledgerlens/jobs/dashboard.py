@@ -103,6 +103,15 @@ def trend_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.trend(sales_window(spark, tables_dir), "profit", "product_country", 3, "week")
 
 
+def trend_filtered(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly profit of the top five counterparties for two categories and countries in spring; other weeks read 0."""
+    chosen = Filters(
+        {"category": ["Kitchenware", "Home Textiles"], "product_country": ["Germany", "China"]},
+        DateFilter("between", start="2025-04-10", end="2025-06-18"),
+    )
+    return reports.trend(sales_window(spark, tables_dir), "profit", "counterparty", 5, "week", chosen)
+
+
 def trend_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly quantity of the top five counterparties plus Other."""
     return reports.trend(sales_window(spark, tables_dir), "qty", "counterparty", 5, "month")
@@ -151,3 +160,13 @@ def kpi_summary_filtered(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dashboard_bundle(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All seven tables of the default view (revenue by category, top five), stacked as JSON records."""
     return bundle.stacked(bundle.dashboard(sales_window(spark, tables_dir)))
+
+
+def dashboard_bundle_filtered(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All seven tables of one filtered view with kitchenware selected, as one typed table."""
+    chosen = Filters(
+        {"type": ["Sale", "Return"], "country_group": ["EU", "Asia"]},
+        DateFilter("between", start="2025-04-10", end="2025-07-20"),
+    )
+    window = sales_window(spark, tables_dir)
+    return bundle.flat(bundle.dashboard(window, "revenue", "category", 5, "Kitchenware", chosen))

@@ -54,6 +54,6 @@ def refresh_after_all_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export_report_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The category master table written as JSON lines and read back."""
-    out = job_folder(spark, "export_report_json")
+    out = job_folder(spark, "export_report_json", "category-master-table")
     export_records(reports.master_table(sales_window(spark, tables_dir), "category"), out)
     return read_records(spark, out)

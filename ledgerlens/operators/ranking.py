@@ -12,15 +12,6 @@ from pyspark.sql import functions as F
 
 from ledgerlens.model import OTHER
 
-# Above this many rows a top list is left to the planner instead of being broadcast.
-BROADCAST_TOP_ROWS = 10_000
-
-
-def maybe_broadcast(df: DataFrame, bound: int) -> DataFrame:
-    """Broadcast ``df`` when its proven size bound is small; otherwise let the planner choose."""
-    return F.broadcast(df) if bound <= BROADCAST_TOP_ROWS else df
-
-
 def rank_top(member_sums: DataFrame, n: int, member: str = "member", total: str = "total") -> DataFrame:
     """The ``n`` non-null members with the largest ``total``.
 
@@ -45,7 +36,7 @@ def series_domain(top: DataFrame, label: str = "dimension_value") -> DataFrame:
 
 def fold_other(df: DataFrame, top: DataFrame, member: str, n_bound: int, label: str = "dimension_value") -> DataFrame:
     """Label each row with its member if it is a top member, else ``Other`` (nulls included)."""
-    joined = df.join(maybe_broadcast(top, n_bound), F.col(member) == F.col("top_member"), "left")
+    joined = df.join(top, F.col(member) == F.col("top_member"), "left")
     return joined.withColumn(label, F.coalesce(F.col("top_member"), F.lit(OTHER))).drop("top_member")
 
 

@@ -49,8 +49,7 @@ def distribution_all_dimensions(
     tagged = explode_dimensions(window.rows, dimensions, ["amount_usd", "profit_usd", "margin_pct", "qty"])
     wide = tagged.groupBy("dimension", "member").agg(*metric_sums(metrics))
     sums = unpivot_metrics(wide, ["dimension", "member"], metrics)
-    bound = len(dimensions) * len(metrics) * (top_n + 1)
-    dist = keyed_distribution(sums, ["dimension", "metric"], top_n, top_bound=bound)
+    dist = keyed_distribution(sums, ["dimension", "metric"], top_n)
     return dist.select("dimension", "metric", "dimension_value", F.col("value").cast("double"))
 
 
@@ -110,8 +109,7 @@ def trend_all_metrics(
         F.col("date").alias("sort_key"), F.col(d).alias("member")
     ).agg(*metric_sums(metrics))
     sums = unpivot_metrics(wide, ["sort_key", "member"], metrics)
-    bound = len(metrics) * (top_n + 1)
-    return keyed_trend(sums, ["metric"], top_n, interval, window.start, window.end, top_bound=bound)
+    return keyed_trend(sums, ["metric"], top_n, interval, window.start, window.end)
 
 
 def trend_all_dimensions(
@@ -125,8 +123,7 @@ def trend_all_dimensions(
     m = METRICS.get(metric, metric)
     tagged = explode_dimensions(window.rows, dimensions, ["date", m])
     sums = tagged.groupBy("dimension", F.col("date").alias("sort_key"), "member").agg(F.sum(m).alias("value"))
-    bound = len(dimensions) * (top_n + 1)
-    return keyed_trend(sums, ["dimension"], top_n, interval, window.start, window.end, top_bound=bound)
+    return keyed_trend(sums, ["dimension"], top_n, interval, window.start, window.end)
 
 
 def master_per_filter(window: SalesWindow, filter_dimension: str, dimension: str = "category") -> DataFrame:

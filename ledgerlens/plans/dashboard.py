@@ -10,7 +10,7 @@ table, at item grain, needs its own scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.model import NO_FILTERS, Filters, check_dimension, metric_column
@@ -67,3 +67,27 @@ def stacked(tables: dict[str, DataFrame]) -> DataFrame:
         )
         out = part if out is None else out.unionByName(part)
     return out
+
+
+FLAT_MEASURES = ("value", "prev", "growth", "revenue", "profit", "margin", "qty")
+
+
+def flat(tables: dict[str, DataFrame]) -> DataFrame:
+    """The tables in one frame of typed columns: ``part`` names the table, columns it lacks are null."""
+    names = {"trend_day": "day", "trend_week": "week", "trend_month": "month"}
+    out = None
+    for table, df in tables.items():
+
+        def first_of(*wanted: str, kind: str = "string", df: DataFrame = df) -> Column:
+            found = next((F.col(c) for c in wanted if c in df.columns), F.lit(None))
+            return found.cast(kind)
+
+        part = df.select(
+            F.lit(names.get(table, table)).alias("part"),
+            first_of("sort_key", kind="date").alias("sort_key"),
+            first_of("dimension_value", "metric", "name").alias("name"),
+            first_of("current_period", "time_label").alias("label"),
+            *(first_of(c, kind="double").alias(c) for c in FLAT_MEASURES),
+        )
+        out = part if out is None else out.unionByName(part)
+    return out

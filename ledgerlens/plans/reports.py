@@ -26,7 +26,7 @@ from ledgerlens.model import (
 )
 from ledgerlens.operators.filters import apply_filters, filter_group, search_predicate
 from ledgerlens.operators.measures import TABLE_COLUMNS, measure_aggs, table_order
-from ledgerlens.operators.ranking import fold_other, maybe_broadcast, rank_top, series_domain
+from ledgerlens.operators.ranking import fold_other, rank_top, series_domain
 from ledgerlens.operators.timeseries import bucket_label, gap_fill, series_grid, time_bucket
 from ledgerlens.sources.sales import SalesWindow
 
@@ -169,7 +169,7 @@ def trend_from_sums(window: SalesWindow, sums: DataFrame, top: DataFrame, top_n:
         .groupBy(time_bucket("sort_key", interval).alias("sort_key"), "dimension_value")
         .agg(F.sum("value").alias("value"))
     )
-    grid = series_grid(maybe_broadcast(series, top_n + 1), window.start, window.end, interval)
+    grid = series_grid(series, window.start, window.end, interval)
     filled = gap_fill(grid, folded, ["sort_key", "dimension_value"])
     return filled.select(
         F.col("sort_key").cast("date"),
@@ -254,7 +254,7 @@ def distribution_from_sums(sums: DataFrame, top_n: int) -> DataFrame:
     top = top_of(sums, top_n)
     labels = series_domain(top)
     folded = fold_other(sums, top, "member", top_n).groupBy("dimension_value").agg(F.sum("value").alias("value"))
-    gated = folded.join(maybe_broadcast(labels, top_n + 1), "dimension_value", "left_semi")
+    gated = folded.join(labels, "dimension_value", "left_semi")
     return gated.select("dimension_value", F.col("value").cast("double")).orderBy(
         F.col("value").desc_nulls_last(), F.col("dimension_value").asc_nulls_last()
     )
