@@ -29,8 +29,10 @@ from ledgerlens.llm.repeats import shared_keys
 from ledgerlens.llm.text import LOWER, mix, prefix_hash, slices, span_hash, words
 from ledgerlens.session import materialize
 
-#: Coordinates of a point.
-AXES = 32
+#: Coordinates of a point, a power of two; more of them bound overlaps more tightly.
+AXES = 128
+#: Stands for this count or any higher one.
+_MANY = 0xFFFF
 #: Children of a tree node.
 FAN = 16
 #: Sizes whose documents are dealt to equally many groups grow by this factor.
@@ -126,6 +128,12 @@ def tree_pairs(points: np.ndarray, sizes: np.ndarray, labels: np.ndarray, near:
         yield i[other], node[other], bound[other]
 
 
+def _counts(shingles: np.ndarray) -> bytes:
+    """How many shingles fall on each axis."""
+    axis = (shingles >> np.uint64(65 - AXES.bit_length())).astype(np.int64)
+    return np.minimum(np.bincount(axis, minlength=AXES), _MANY).astype("<u2").tobytes()
+
+
 def _points(docs: DataFrame, near: Likeness, n: int, id_col: str, text_col: str) -> DataFrame:
     """(doc, size, same, keys, point): ``same`` is equal for equal sets; keys and point only once for these in a task."""
 
@@ -140,7 +148,7 @@ def _points(docs: DataFrame, near: Likeness, n: int, id_col: str, text_col: str)
                 first = len(shingles) > 0 and own not in seen
                 seen.add(own)
                 keys.append(meeting_keys(shingles, near).astype(np.int64) if first else None)
-                points.append(np.bincount((shingles >> np.uint64(59)).astype(np.int64), minlength=AXES).astype("<i4").tobytes() if first else None)
+                points.append(_counts(shingles) if first else None)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(size, pa.int64()), pa.array(same, pa.int64()), pa.array(keys, pa.list_(pa.int64())), pa.array(points, pa.binary())], names=["doc", "size", "same", "keys", "point"]
             )
@@ -164,10 +172,12 @@ def _search(blocks: DataFrame, near: Likeness, all_pairs: bool) -> DataFrame:
                 held = rows.slice(int(starts[-1]))
                 starts, ends = starts[:-1], ends[:-1]
             same, size, label = (rows.column(i).to_numpy() for i in (1, 2, 3))
-            points = np.frombuffer(b"".join(rows.column(4).to_pylist()), "<i4").reshape(-1, AXES)
+            points = np.frombuffer(b"".join(rows.column(4).to_pylist()), "<u2").reshape(-1, AXES)
             found = [(np.zeros(0, np.int64),) * 3]
             for a, b in zip(starts.tolist(), ends.tolist(), strict=True):
-                for i, j, bound in tree_pairs(points[a:b], size[a:b], label[a:b], near):
+                block = points[a:b].astype(np.int64)
+                block[block == _MANY] = 1 << 40
+                for i, j, bound in tree_pairs(block, size[a:b], label[a:b], near):
                     if not all_pairs and len(i):  # j with the largest bound for each i
                         best = np.lexsort((same[a + j], -bound / size[a + j], i))
                         best = best[np.concatenate([[True], i[best][1:] != i[best][:-1]])]
