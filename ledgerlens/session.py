@@ -10,9 +10,13 @@ from __future__ import annotations
 
 import os
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: The folder of each table that ``materialize`` wrote in this process.
+_written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder; raises when none is configured."""
@@ -39,4 +43,16 @@ def materialize(df: DataFrame, job: str) -> DataFrame:
     """
     path = job_folder(df.sparkSession, job)
     df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    table = df.sparkSession.read.parquet(path)
+    _written[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove what ``materialize`` wrote for these very tables; nothing may read them any more. Others are left alone."""
+    for table in tables:
+        path = _written.pop(table, None)
+        if path is not None:
+            jvm, conf = table.sparkSession._jvm, table.sparkSession._jsc.hadoopConfiguration()
+            folder = jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(conf).delete(folder, True)
