@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.session import materialize
+from ledgerlens.session import discard, materialize
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -13,8 +13,8 @@ def components(edges: DataFrame) -> DataFrame:
 
     Each round moves every node to its smallest neighbour's place and keeps only
     the edges between places, so the graph shrinks fast, long chains included.
-    Tables are written to the shared folder each round; only a yes or no comes
-    to the driver. Edges from a node to itself are left out, and so are nodes
+    Tables are written to the shared folder each round, and those of the round
+    before go; only a yes or no comes to the driver. Edges from a node to itself are left out, and so are nodes
     without other edges.
     """
     left = materialize(_between(edges), "edges")
@@ -25,12 +25,16 @@ def components(edges: DataFrame) -> DataFrame:
         jump = moved.select(F.col("node").alias("place"), F.col("place").alias("next"))
         moved = materialize(moved.join(jump, "place").select("node", F.col("next").alias("place")), "places")
         ends = [moved.select(F.col("node").alias(n), F.col("place").alias(f"place_{n}")) for n in ("a", "b")]
-        left = materialize(_between(left.join(ends[0], "a").join(ends[1], "b").select(F.col("place_a").alias("a"), F.col("place_b").alias("b"))), "edges")
+        done, left = left, materialize(_between(left.join(ends[0], "a").join(ends[1], "b").select(F.col("place_a").alias("a"), F.col("place_b").alias("b"))), "edges")
+        discard(done)
         if places is None:
-            places = moved.withColumnRenamed("place", "component")
+            places = materialize(moved.withColumnRenamed("place", "component"), "places")
         else:
             then = moved.select(F.col("node").alias("component"), "place")
-            places = materialize(places.join(then, "component", "left").select("node", F.coalesce("place", "component").alias("component")), "places")
+            done, places = places, materialize(places.join(then, "component", "left").select("node", F.coalesce("place", "component").alias("component")), "places")
+            discard(done)
+        discard(moved)
+    discard(left)
     return places
 
 

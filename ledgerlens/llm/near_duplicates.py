@@ -16,8 +16,10 @@ not millions, and no link that would join two groups is lost.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +29,7 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.components import components
 from ledgerlens.llm.repeats import shared_keys
 from ledgerlens.llm.text import LOWER, mix, prefix_hash, slices, span_hash, words
-from ledgerlens.session import materialize
+from ledgerlens.session import discard, materialize
 
 #: Coordinates of a point, a power of two; more of them bound overlaps more tightly.
 AXES = 128
@@ -73,26 +75,45 @@ def shingle_sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
                 yield np.zeros(0, np.uint64)
 
 
+def _class_bounds(c: int) -> tuple[int, int]:
+    """Smallest and largest size of sets in a class."""
+    return math.ceil(_CLASS**c), math.ceil(_CLASS ** (c + 1)) - 1
+
+
+@lru_cache(maxsize=None)
+def _groups(c: int, near: Likeness) -> int:
+    """Into how many groups sets of a class are dealt: as few as leave more groups with elements than near sets can differ in."""
+    least, most = _class_bounds(c)
+    differ = near.differences(most)
+    groups = differ + 2
+    while groups < 2 * least:
+        empty = groups * math.exp(-least / groups)
+        if groups - empty - 3 * math.sqrt(empty) > differ:
+            break
+        groups += 1 + groups // 50
+    return groups
+
+
 def meeting_keys(shingles: np.ndarray, near: Likeness) -> np.ndarray:
     """Hashes of the contents of the set's groups; near sets have one in common."""
     size = len(shingles)
     own = int(np.log(size) / np.log(_CLASS) + 1e-9)
-    bounds = lambda c: (int(np.ceil(_CLASS**c)), int(np.ceil(_CLASS ** (c + 1))) - 1)
-    while size < bounds(own)[0]:
+    while size < _class_bounds(own)[0]:
         own -= 1
-    while size > bounds(own)[1]:
+    while size > _class_bounds(own)[1]:
         own += 1
     out = []
-    for c in (own, own - 1):
-        # The smaller set of a pair says how many groups there are; a larger one may have a partner one class below.
-        if c < 0 or c < own and -(-size * near.percent // 100) > bounds(c)[1]:
-            continue
-        groups = near.differences(bounds(c)[1]) + 2  # one more than needed, for a group without elements
+    # The smaller set of a pair says how many groups there are; a larger one may have partners in classes below.
+    for c in range(own, -1, -1):
+        if c < own and -(-size * near.percent // 100) > _class_bounds(c)[1]:
+            break
+        groups = _groups(c, near)
         group = (shingles % np.uint64(groups)).astype(np.int64)
         content = np.zeros(groups, np.uint64)
         np.add.at(content, group, mix(shingles + np.uint64(1)))
         filled = np.bincount(group, minlength=groups) > 0
-        if groups - filled.sum() > 1:
+        # Near sets disagree on one group for each difference at most. Only with fewer groups than that in use may they agree on empty ones alone.
+        if filled.sum() <= near.differences(_class_bounds(c)[1]):
             filled[:] = True
         out.append(mix(content + np.arange(groups, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(c))[filled])
     return np.concatenate(out)
@@ -234,6 +255,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, n: int = 5, id_col
     members = met.groupBy("key").agg(F.count("*").alias("n"), F.sum(F.xxhash64("same").cast("decimal(20,0)")).alias("members"))
     blocks = met.join(members.groupBy("n", "members").agg(F.min("key").alias("key")), "key").join(groups.drop("doc"), "same")
     blocks = materialize(blocks.select("key", "same", "size", "point"), "blocks")
+    discard(met)
 
     wanted = blocks.select("same").distinct().join(groups.select("same", "doc"), "same")
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), text_col).join(wanted.hint("merge"), "doc")
@@ -250,8 +272,9 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, n: int = 5, id_col
     apart = materialize(blocks.join(label, "same"), "labelled-blocks")
     open_keys = apart.groupBy("key").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least < most").select("key")
     more = materialize(_verified(_search(apart.join(open_keys, "key"), near, all_pairs=True), sets, near), "links")
-    linked = linked if more.isEmpty() else components(links.union(more))
+    joined = linked if more.isEmpty() else components(links.union(more))
 
-    own = groups.select("same", F.col("doc").alias("node")).join(linked, "node", "left").select("same", F.coalesce("component", "node").alias("component"))
-    out = points.select("doc", "size", "same").join(own, "same", "left")
+    own = groups.select("same", F.col("doc").alias("node")).join(joined, "node", "left").select("same", F.coalesce("component", "node").alias("component"))
+    out = materialize(points.select("doc", "size", "same").join(own, "same", "left").select("doc", "size", "component"), "near-groups")
+    discard(points, groups, blocks, sets, apart, links, more, linked, joined)
     return out.select(F.col("doc").alias(id_col), F.col("size").alias("n_shingles"), F.coalesce("component", "doc").alias("component_id"))
