@@ -14,6 +14,7 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 #: The folder of each table that ``materialize`` wrote in this process.
 _written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
@@ -40,10 +41,18 @@ def materialize(df: DataFrame, job: str) -> DataFrame:
     This cuts the lineage like a checkpoint, but computes ``df`` only once
     (a reliable RDD checkpoint recomputes its input to write it), and the
     table lives in the shared folder, so losing an executor loses nothing.
+    Shuffle files of the write go with its end, not with the driver's next
+    garbage collection.
     """
-    path = job_folder(df.sparkSession, job)
-    df.write.mode("overwrite").parquet(path)
-    table = df.sparkSession.read.parquet(path)
+    spark = df.sparkSession
+    path = job_folder(spark, job)
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        df.write.mode("overwrite").parquet(path)
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+    table = spark.read.parquet(path)
     _written[table] = path
     return table
 
