@@ -82,13 +82,12 @@ def _class_bounds(c: int) -> tuple[int, int]:
 
 @lru_cache(maxsize=None)
 def _groups(c: int, near: Likeness) -> int:
-    """Into how many groups sets of a class are dealt: as few as leave more groups with elements than near sets can differ in."""
+    """Into how many groups sets of a class are dealt: as few as leave each set more groups with elements than near ones can differ in."""
     least, most = _class_bounds(c)
-    differ = near.differences(most)
-    groups = differ + 2
+    groups = near.differences(most) + 2
     while groups < 2 * least:
-        empty = groups * math.exp(-least / groups)
-        if groups - empty - 3 * math.sqrt(empty) > differ:
+        empty = [groups * math.exp(-size / groups) for size in (least, most)]
+        if all(groups - e - 3 * math.sqrt(e) > near.differences(size) for e, size in zip(empty, (least, most), strict=True)):
             break
         groups += 1 + groups // 50
     return groups
@@ -112,10 +111,11 @@ def meeting_keys(shingles: np.ndarray, near: Likeness) -> np.ndarray:
         content = np.zeros(groups, np.uint64)
         np.add.at(content, group, mix(shingles + np.uint64(1)))
         filled = np.bincount(group, minlength=groups) > 0
-        # Near sets disagree on one group for each difference at most. Only with fewer groups than that in use may they agree on empty ones alone.
-        if filled.sum() <= near.differences(_class_bounds(c)[1]):
-            filled[:] = True
-        out.append(mix(content + np.arange(groups, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(c))[filled])
+        # Near sets disagree on one group for each difference at most, so of one more group in use they share one.
+        wanted = near.differences(min(size, _class_bounds(c)[1])) + 1
+        used = np.flatnonzero(filled)
+        used = used[:wanted] if len(used) >= wanted else np.arange(groups)
+        out.append(mix(content[used] + used.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(c)))
     return np.concatenate(out)
 
 

@@ -3,10 +3,11 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from ledgerlens.llm import jobs
-from ledgerlens.llm.near_duplicates import near_duplicate_groups
+from ledgerlens.llm.near_duplicates import Likeness, meeting_keys, near_duplicate_groups
 
 
 def all_pairs(texts, percent, n):
@@ -52,6 +53,22 @@ def test_planted_copies(spark, percent, n):
     assert got == all_pairs(texts, percent, n)
 
 
+@pytest.mark.parametrize("percent", [60, 80, 90])
+def test_near_sets_meet_and_strangers_do_not(percent):
+    """Sets that differ as much as near ones may have a key in common; sets without a common element have none."""
+    chance, near = np.random.default_rng(percent), Likeness(percent)
+    fresh = lambda k: chance.integers(0, 1 << 63, k).astype(np.uint64)
+    for size in [*range(1, 60), *chance.integers(60, 3000, 200).tolist()]:
+        one = fresh(size)
+        keys = meeting_keys(np.sort(one), near)
+        added = near.differences(size)
+        swapped = size * (100 - percent) // (100 + percent)
+        for other in (np.concatenate([one, fresh(added)]), np.concatenate([one[swapped:], fresh(swapped)])):
+            assert np.isin(meeting_keys(np.sort(other), near), keys).any()
+        if percent > 60 and size > 60:
+            assert not np.isin(meeting_keys(np.sort(fresh(size)), near), keys).any()
+
+
 def test_empty_table(spark):
     assert near_duplicate_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
