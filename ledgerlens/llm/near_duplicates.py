@@ -63,7 +63,7 @@ def shingle_sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
         start, end, first = words(data, at)
         one = span_hash(prefix_hash(data), start, end)
         many = np.zeros(len(one), np.uint64)
-        for i in range(n):
+        for i in range(min(n, len(one))):
             many[: len(one) - i] = many[: len(one) - i] * np.uint64(0x9E3779B97F4A7C15) + one[i:]
         many = mix(many)
         for a, b in zip(first[:-1], first[1:], strict=True):

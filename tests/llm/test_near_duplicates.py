@@ -4,10 +4,11 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ledgerlens.llm import jobs
-from ledgerlens.llm.near_duplicates import Likeness, meeting_keys, near_duplicate_groups
+from ledgerlens.llm.near_duplicates import Likeness, meeting_keys, near_duplicate_groups, shingle_sets
 
 
 def all_pairs(texts, percent, n):
@@ -69,6 +70,15 @@ def test_near_sets_meet_and_strangers_do_not(percent):
             assert not np.isin(meeting_keys(np.sort(fresh(size)), near), keys).any()
 
 
+@pytest.mark.parametrize("words", range(8))
+def test_a_short_text_alone(words):
+    """A text has the same shingles alone as beside a longer one."""
+    text, longer = " ".join("abcdefgh"[:words]), " ".join("ijklmnopqr")
+    (alone,), (beside, _) = shingle_sets(pa.array([text]), 5), shingle_sets(pa.array([text, longer]), 5)
+    assert alone.tolist() == beside.tolist()
+    assert len(alone) == (max(1, words - 4) if words else 0)
+
+
 def test_empty_table(spark):
     assert near_duplicate_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
