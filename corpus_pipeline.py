@@ -22,9 +22,16 @@ from ledgerlens.session import materialize
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out documents without any letter; documents without a language get the one they are in."""
-    found = language.identify(docs, language.train(docs)).where(F.col("lang_pred") != language.UNKNOWN)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    """Leave out documents without any letter; documents without a language get the one they are in.
+
+    If no document has both a language and a text, there is nothing to learn
+    languages from: those without one keep null.
+    """
+    lettered = docs.where(F.col("text").rlike(r"\p{L}"))
+    trees = language.train(docs)
+    if trees is None:
+        return lettered
+    return language.identify(lettered, trees).withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
 def _with_text(docs: DataFrame, text: Column, columns: list[str]) -> DataFrame:

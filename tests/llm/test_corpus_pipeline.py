@@ -20,6 +20,14 @@ def test_each_stage_keeps_clean_documents(spark):
     assert texts[0].endswith("reserved.")
 
 
+def test_documents_without_any_language(spark):
+    """Without a language to learn from, only documents without a letter go."""
+    rows = [(1, "A clean text.", None), (2, "été", None), (3, "12 34 !!", None), (4, None, "en"), (5, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.known_language(spark, docs, "")
+    assert sorted(map(tuple, kept.collect())) == rows[:2]
+
+
 def test_whole_run(spark, tables_dir):
     packed = corpus_pipeline.run(spark, tables_dir)
     given = jobs.table(spark, tables_dir, "documents").count()
