@@ -46,10 +46,10 @@ def without_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that shares at least 80 % of all five-word shingles."""
+    """Keep one document of each group that shares at least 80 % of all five-word shingles, and all without an id."""
     groups = near_duplicate_groups(docs, percent=80, n=5)
     first = groups.where("component_id = doc_id").select("doc_id").distinct()
-    return docs.join(first.hint("merge"), "doc_id").select(docs.columns)
+    return docs.join(first.hint("merge"), "doc_id").select(docs.columns).union(docs.where("doc_id is null"))
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -28,6 +28,14 @@ def test_documents_without_any_language(spark):
     assert sorted(map(tuple, kept.collect())) == rows[:2]
 
 
+def test_near_copies_without_an_id(spark):
+    """Documents without an id are in no group and stay, equal ones too."""
+    text = " ".join(f"w{i}" for i in range(50))
+    docs = spark.createDataFrame([(1, text), (2, text), (None, text), (None, text), (None, None)], "doc_id long, text string")
+    kept = [r.doc_id for r in corpus_pipeline.without_near_copies(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == [1, None, None, None]
+
+
 def test_whole_run(spark, tables_dir):
     packed = corpus_pipeline.run(spark, tables_dir)
     given = jobs.table(spark, tables_dir, "documents").count()
