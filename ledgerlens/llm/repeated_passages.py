@@ -33,15 +33,15 @@ _BATCH = 1 << 18
 
 
 def stretches(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, ...]:
-    """(row, representative, content, first string, number of strings) of all stretches.
+    """(row, representative, content, sides, first string, number of strings) of all stretches.
 
-    ``content`` has 32 bits of the whole stretch's hash and 16 each of the
+    ``content`` is the whole stretch's hash. ``sides`` has 16 bits each of the
     representative with the bytes before it and behind it. Strings of two
     stretches can only be equal if one of these sides is.
     """
     count = len(data) - LENGTH + 1
     if count <= 0:
-        return (np.zeros(0, np.int64),) * 5
+        return (np.zeros(0, np.int64),) * 6
     prefix = prefix_hash(data)
     begin = np.arange(len(data) - _SHORT + 1)
     short = least = span_hash(prefix, begin, begin + _SHORT)
@@ -56,7 +56,7 @@ def stretches(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, ...]:
     new[1:] &= (least[1:] != least[:-1]) | ~valid[:-1]
     start = np.flatnonzero(new)
     if not len(start):
-        return (np.zeros(0, np.int64),) * 5
+        return (np.zeros(0, np.int64),) * 6
     size = np.add.reduceat(valid.astype(np.int64), start)
     parts = -(-size // _MOST)
     number = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
@@ -67,8 +67,8 @@ def stretches(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, ...]:
     before = span_hash(prefix, np.maximum(place - _SIDE, at[row]), place + _SHORT) >> np.uint64(49)
     behind = span_hash(prefix, place, np.minimum(place + _SHORT + _SIDE, at[row + 1])) >> np.uint64(49)
     sides = np.where(sure, before << np.uint64(16) | behind, np.uint64(_ANY << 16 | _ANY))
-    content = span_hash(prefix, start, start + size + LENGTH - 1) & np.uint64(0xFFFFFFFF00000000) | sides
-    return row, least[start].view(np.int64), content.view(np.int64), start - at[row], size
+    content = span_hash(prefix, start, start + size + LENGTH - 1)
+    return row, least[start].view(np.int64), content.view(np.int64), sides.view(np.int64), start - at[row], size
 
 
 def _place(short: np.ndarray, wanted: np.ndarray, start: np.ndarray, size: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -91,8 +91,9 @@ def _stretch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         ids = batch.column(0).to_numpy()
         for first, data, at in slices(batch.column(1)):
-            row, key, content, start, size = stretches(data, at)
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (key, content, ids[first + row], start * 128 + size)], names=["key", "key2", "doc", "item"])
+            row, key, content, sides, start, size = stretches(data, at)
+            columns = (key, content, ids[first + row], start * 128 + size, sides.astype(np.uint32).view(np.int32))
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=["key", "key2", "doc", "item", "sides"])
 
 
 _COPY, _EDGE, _OPEN = 0, 1, 2
@@ -107,7 +108,7 @@ def _sorted_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held: list[list[np.ndarray]] = []
     begun = False
     for batch in _with_end(batches):
-        rows = None if batch is None else [batch.column(i).to_numpy() for i in range(4)]
+        rows = None if batch is None else [batch.column(i).to_numpy() for i in range(5)]
         if rows is not None and (not len(rows[0]) or held and rows[0][-1] == held[-1][0][0]):
             held += [rows] if len(rows[0]) else []
             continue
@@ -115,15 +116,15 @@ def _sorted_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             held.append(rows)
         if not held:
             continue
-        key, content, doc, item = (np.concatenate(x) for x in zip(*held, strict=True))
+        key, content, doc, item, sides = (np.concatenate(x) for x in zip(*held, strict=True))
         cut = int(np.searchsorted(key, key[-1]))
-        held = [[x[cut:] for x in (key, content, doc, item)]] if batch is not None else []
+        held = [[x[cut:] for x in (key, content, doc, item, sides)]] if batch is not None else []
         opened = key == key[-1] if batch is None else np.zeros(len(key), bool)
         if not begun:
             opened |= key == key[0]
             begun = cut > 0 or batch is None
         stop = len(key) if batch is None else cut
-        key, content, doc, item, opened = (x[:stop] for x in (key, content, doc, item, opened))
+        key, content, doc, item, sides, opened = (x[:stop] for x in (key, content, doc, item, sides, opened))
         if not stop:
             continue
         new_key = np.concatenate([[True], key[1:] != key[:-1]])
@@ -131,20 +132,23 @@ def _sorted_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start = np.flatnonzero(new)
         first = doc[start][np.cumsum(new) - 1]
         runs = np.flatnonzero(new_key)
-        mixed = _may_share(content[start], (np.cumsum(new_key) - 1)[start], len(runs))[np.cumsum(new) - 1]
+        mixed = _may_share(sides[start], (np.cumsum(new_key) - 1)[start], len(runs))[np.cumsum(new) - 1]
         for kind, chosen in ((_COPY, (doc > first) & ~opened), (_EDGE, (doc == first) & mixed & ~opened), (_OPEN, opened)):
             if chosen.any():
                 hashes = [x[chosen] if kind else np.zeros(int(chosen.sum()), np.int64) for x in (key, content)]
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in (*hashes, doc[chosen], item[chosen], np.full(int(chosen.sum()), kind, np.int32))], names=["key", "key2", "doc", "item", "kind"])
 
 
-def _may_share(content: np.ndarray, run: np.ndarray, runs: int) -> np.ndarray:
-    """Which distinct contents have a side in common with another one of the same representative."""
-    out = np.zeros(len(content), bool)
-    for side in (content >> 16 & _ANY, content & _ANY):
+def _may_share(sides: np.ndarray, run: np.ndarray, runs: int) -> np.ndarray:
+    """Which distinct contents have a side in common with another one of the same representative.
+
+    Holders of one content may differ in a side that reaches out of it, but no string of it has such a side whole.
+    """
+    out = np.zeros(len(sides), bool)
+    for side in (sides >> 16 & _ANY, sides & _ANY):
         _, which, times = np.unique(run << 16 | side, return_inverse=True, return_counts=True)
         out |= times[which] > 1
-    unsure = np.bincount(run, (content & _ANY) == _ANY, runs) > 0
+    unsure = np.bincount(run, (sides & _ANY) == _ANY, runs) > 0
     return out | unsure[run] & (np.bincount(run, minlength=runs) > 1)[run]
 
 
@@ -208,7 +212,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     added = ["kept", "n_removed", "n_spans"]
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
-    hashed = texts.where("doc is not null").mapInArrow(_stretch_rows, "key long, key2 long, doc long, item long")
+    hashed = texts.where("doc is not null").mapInArrow(_stretch_rows, "key long, key2 long, doc long, item long, sides int")
     ordered = hashed.repartitionByRange("key", "key2", "doc").sortWithinPartitions("key", "key2", "doc", "item")
     found = materialize(ordered.mapInArrow(_sorted_out, "key long, key2 long, doc long, item long, kind int"), "stretches")
     opened = found.where(F.col("kind") == _OPEN)

@@ -6,7 +6,7 @@ import random
 import numpy as np
 
 from ledgerlens.llm import jobs
-from ledgerlens.llm.repeated_passages import remove_repeats
+from ledgerlens.llm.repeated_passages import remove_repeats, stretches
 from ledgerlens.llm.run_length_index import found_earlier
 
 
@@ -38,6 +38,17 @@ def test_index():
             assert found.tolist() == [any(text[i : i + 8] in t for t, o in zip(texts, owners) if o < owner) for i in range(len(text) - 7)]
 
 
+def test_different_stretches_have_different_hashes():
+    """Periodic texts, whose sides are unknown, are told apart by the hash of the whole stretch alone."""
+    chance, seen = np.random.default_rng(7), []
+    for _ in range(20):
+        texts = np.tile(chance.integers(97, 123, (15_000, 12), np.uint8), 5)
+        row, _, content, *_ = stretches(texts.ravel(), np.arange(len(texts) + 1) * texts.shape[1])
+        assert len(row) == len(texts)
+        seen.append(content)
+    assert len(np.unique(np.concatenate(seen))) == 300_000
+
+
 def test_planted_passages(spark):
     """Copies with edits, periodic texts, many holders of one passage, odd rows."""
     chance = random.Random(9)
