@@ -6,7 +6,10 @@ strings with the same representative form a stretch, the unit that is shuffled:
 as two hashes and a position, not as text. A stretch with the same content in an
 earlier document is repeated whole. Only where contents differ around a shared
 representative, at the edges of copies, is text compared, by an index of the
-distinct stretches built from their run-length Burrows-Wheeler transform.
+distinct stretches built from their run-length Burrows-Wheeler transform. A
+representative that too many contents surround for one index, as in a passage
+that a large part of all documents has, is split further: each of its strings
+meets its equals by a hash of its own, in any task.
 """
 
 from __future__ import annotations
@@ -30,6 +33,7 @@ _SIDE = (LENGTH - _SHORT) // 2  # a string holds this many bytes before its repr
 _ANY = 0xFFFF  # in the place of a side that is not known
 _MOST = 64  # strings in a stretch; more only occur in periodic text
 _BATCH = 1 << 18
+_INDEXED = 1000  # distinct contents of one representative that an index takes
 
 
 def stretches(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -96,12 +100,13 @@ def _stretch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=["key", "key2", "doc", "item", "sides"])
 
 
-_COPY, _EDGE, _OPEN = 0, 1, 2
+_COPY, _EDGE, _OPEN, _CROWD = 0, 1, 2, 3
 
 
 def _sorted_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From stretches sorted by representative, content and document: copies, edges of copies, and what can't be told here.
 
+    Edges whose representative has more of them than an index takes are a kind of their own.
     The first and the last representative of a partition may have rows in the
     next one; their rows are passed on as they are.
     """
@@ -132,8 +137,11 @@ def _sorted_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start = np.flatnonzero(new)
         first = doc[start][np.cumsum(new) - 1]
         runs = np.flatnonzero(new_key)
-        mixed = _may_share(sides[start], (np.cumsum(new_key) - 1)[start], len(runs))[np.cumsum(new) - 1]
-        for kind, chosen in ((_COPY, (doc > first) & ~opened), (_EDGE, (doc == first) & mixed & ~opened), (_OPEN, opened)):
+        run = (np.cumsum(new_key) - 1)[start]
+        mixed = _may_share(sides[start], run, len(runs))
+        crowd = (np.bincount(run, mixed, len(runs)) > _INDEXED)[run][np.cumsum(new) - 1]
+        edge = (doc == first) & mixed[np.cumsum(new) - 1] & ~opened
+        for kind, chosen in ((_COPY, (doc > first) & ~opened), (_EDGE, edge & ~crowd), (_CROWD, edge & crowd), (_OPEN, opened)):
             if chosen.any():
                 hashes = [x[chosen] if kind else np.zeros(int(chosen.sum()), np.int64) for x in (key, content)]
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in (*hashes, doc[chosen], item[chosen], np.full(int(chosen.sum()), kind, np.int32))], names=["key", "key2", "doc", "item", "kind"])
@@ -161,6 +169,19 @@ def _edge_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in ("key", "key2", "doc")), pa.array(out, pa.binary())], names=["key", "key2", "doc", "content"])
 
 
+def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(string, doc, start) for every string of the stretches, by its hash."""
+    for batch in batches:
+        doc, item = (batch.column(n).to_numpy() for n in ("doc", "item"))
+        for row, data, at in slices(batch.column("text")):
+            own = slice(row, row + len(at) - 1)
+            size = item[own] % 128
+            which = np.repeat(np.arange(len(size)), size)
+            start = item[own][which] // 128 + np.arange(len(which)) - (np.cumsum(size) - size)[which]
+            string = span_hash(prefix_hash(data), at[which] + start, at[which] + start + LENGTH)
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (string.view(np.int64), doc[own][which], start)], names=["string", "doc", "start"])
+
+
 def _edge_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(key, key2, first, size) of runs of strings that an earlier document has, from stretches sorted by key."""
     held: list[pa.RecordBatch] = []
@@ -217,19 +238,28 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     found = materialize(ordered.mapInArrow(_sorted_out, "key long, key2 long, doc long, item long, kind int"), "stretches")
     opened = found.where(F.col("kind") == _OPEN)
     firsts = opened.groupBy("key", "key2").agg(F.min("doc").alias("first_doc"))
-    mixed = firsts.groupBy("key").agg(F.min("key2").alias("least"), F.max("key2").alias("most")).where("least < most").select("key")
+    mixed = firsts.groupBy("key").agg(F.count("*").alias("contents")).where("contents > 1").select("key", (F.col("contents") > _INDEXED).alias("crowd"))
     opened = opened.join(firsts, ["key", "key2"])
     whole = found.where(F.col("kind") == _COPY).select("doc", "item").union(opened.where("doc > first_doc").select("doc", "item"))
     whole = whole.select("doc", F.expr("item div 128").alias("start"), F.expr("item % 128").alias("size"))
 
     # Where contents differ around a representative, one holder of each content is enough.
     columns = ["key", "key2", "doc", "item"]
-    edges = found.where(F.col("kind") == _EDGE).select(columns).union(opened.where("doc = first_doc").join(mixed, "key").select(columns))
+    open_edges = opened.where("doc = first_doc").join(mixed, "key")
+    edges = found.where(F.col("kind") == _EDGE).select(columns).union(open_edges.where("not crowd").select(columns))
     holders = edges.groupBy("key", "key2").agg(F.min(F.struct("doc", "item")).alias("at")).select("key", "key2", "at.doc", "at.item")
     contents = texts.join(holders.hint("merge"), "doc").select("key", "key2", "doc", "item", "text").mapInArrow(_edge_texts, "key long, key2 long, doc long, content binary")
     matches = contents.repartition("key").sortWithinPartitions("key", "doc").mapInArrow(_edge_matches, "key long, key2 long, first long, size long")
     partly = edges.join(matches, ["key", "key2"]).select("doc", (F.expr("item div 128") + F.col("first")).alias("start"), "size")
 
+    # Where they are too many for an index, every string is looked up by itself.
+    crowd = found.where(F.col("kind") == _CROWD).select("doc", "item").union(open_edges.where("crowd").select("doc", "item"))
+    strings = texts.join(crowd.hint("merge"), "doc").select("doc", "item", "text").mapInArrow(_strings, "string long, doc long, start long")
+    shared = strings.groupBy("string").agg(F.min("doc").alias("first_doc"), F.max("doc").alias("last_doc")).where("first_doc < last_doc")
+    # Dealt anew, so that Spark can split the rows of a string that very many documents have.
+    again = strings.join(shared.select("string", "first_doc").repartition("string"), "string").where("doc > first_doc")
+    partly = partly.union(again.select("doc", "start", F.lit(1).cast("long").alias("size")))
+
     spans = whole.union(partly).groupBy("doc").agg(F.collect_list(F.struct("start", "size")).alias("__spans"))
     kept = [f for f in docs.schema if f.name not in added]
     schema = T.StructType([*kept, T.StructField("kept", T.BinaryType()), T.StructField("n_removed", T.LongType()), T.StructField("n_spans", T.LongType())])

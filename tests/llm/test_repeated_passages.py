@@ -4,8 +4,10 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute
 
-from ledgerlens.llm import jobs
+from ledgerlens.llm import jobs, repeated_passages
 from ledgerlens.llm.repeated_passages import remove_repeats, stretches
 from ledgerlens.llm.run_length_index import found_earlier
 
@@ -66,6 +68,30 @@ def test_planted_passages(spark):
     assert remove_repeats(docs.limit(0)).count() == 0
 
 
+def crowded(n):
+    """Texts that have one passage in common, each with other bytes around it."""
+    chance = random.Random(n)
+    text = lambda k: "".join(chance.choice("abcdefghijklmnop ") for _ in range(k))
+    passage = text(70)
+    return {i: text(60) + passage + text(60) for i in range(n)}
+
+
+def test_no_index_takes_a_whole_crowd():
+    """However many contents surround a representative, an index gets a bounded number of them."""
+    texts = crowded(3000)
+    rows = pa.Table.from_batches(repeated_passages._stretch_rows([pa.record_batch([pa.array(texts.keys()), pa.array(texts.values())], names=["doc", "text"])]))
+    ordered = rows.sort_by([(c, "ascending") for c in ("key", "key2", "doc", "item")]).combine_chunks().to_batches()
+    found = pa.Table.from_batches(repeated_passages._sorted_out(ordered))
+    edges = found.filter(pa.compute.equal(found["kind"], repeated_passages._EDGE))
+    assert max(edges.group_by("key").aggregate([("key2", "count_distinct")])["key2_count_distinct"].to_pylist(), default=0) <= 1000
+
+
+def test_a_passage_in_every_document(spark):
+    texts = crowded(3000)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(5)
+    assert {r.doc_id: (r.n_removed, r.n_spans, bytes(r.kept)) for r in remove_repeats(docs).collect()} == plain(texts)
+
+
 def test_documents_table(spark, tables_dir):
     texts = {r.doc_id: r.text for r in jobs.table(spark, tables_dir, "documents").select("doc_id", "text").collect()}
     expected = {k: (len((texts[k] or "").encode()), a, b, hashlib.sha256(c).hexdigest()) for k, (a, b, c) in plain(texts).items()}
