@@ -9,9 +9,11 @@ a set with all sets below a tree node, so the tree leaves out what can't be near
 enough. The pairs left are compared shingle by shingle.
 
 Documents with equal sets are one point throughout. A first search links each
-point to its most promising neighbour; a second one looks only at pairs that are
-not connected yet. A group of thousands of copies costs thousands of comparisons,
-not millions, and no link that would join two groups is lost.
+point to its most promising neighbour among a bounded number of others; a second
+one looks only at pairs that are not connected yet. There, what has grown
+together in a large group is set against the rest block by block, in many tasks.
+So thousands of copies that end up connected cost thousands of comparisons, not
+millions, and no link that would join two groups is lost.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.components import components
@@ -37,6 +39,10 @@ AXES = 128
 _MANY = 0xFFFF
 #: Children of a tree node.
 FAN = 16
+#: Points of one tree, about; larger groups are dealt to several.
+BLOCK = 512
+#: Pairs of points and nodes that are looked at together.
+_PAIRS = 1 << 16
 #: Sizes whose documents are dealt to equally many groups grow by this factor.
 _CLASS = 1.5
 
@@ -129,8 +135,9 @@ def tree_pairs(points: np.ndarray, sizes: np.ndarray, labels: np.ndarray, near:
         top, least, most = levels[-1]
         starts = np.arange(0, len(top), FAN)
         levels.append((np.maximum.reduceat(top, starts), np.minimum.reduceat(least, starts), np.maximum.reduceat(most, starts)))
-    for begin in range(0, len(points), 256):
-        asking = np.arange(begin, min(begin + 256, len(points)))
+    step = max(1, min(256, _PAIRS // max(1, len(points))))
+    for begin in range(0, len(points), step):
+        asking = np.arange(begin, min(begin + step, len(points)))
         i = np.repeat(asking, len(levels[-1][0]))
         node = np.tile(np.arange(len(levels[-1][0])), len(asking))
         for depth in range(len(levels) - 1, -1, -1):
@@ -177,6 +184,42 @@ def _points(docs: DataFrame, near: Likeness, n: int, id_col: str, text_col: str)
     return docs.select(F.col(id_col).cast("long").alias("doc"), text_col).mapInArrow(run, "doc long, size long, same long, keys array<long>, point binary")
 
 
+def _parts(n: str) -> Column:
+    """How many parts ``n`` members are dealt to."""
+    return F.ceil(F.col(n) / BLOCK).cast("long")
+
+
+def _own_part(parts: Column) -> Column:
+    """A member's part, another one for each key."""
+    return F.pmod(F.xxhash64("same", "key"), parts)
+
+
+def dealt(blocks: DataFrame) -> DataFrame:
+    """``blocks`` with the ``n`` members of each key dealt to parts of about ``BLOCK``, each with a key of its own."""
+    return blocks.withColumn("key", F.when(F.col("n") > BLOCK, F.xxhash64("key", _own_part(_parts("n")))).otherwise(F.col("key")))
+
+
+def tiled(blocks: DataFrame) -> DataFrame:
+    """``blocks`` so that any two members of a key with different labels share a new key, each of which has about two ``BLOCK`` of members at most.
+
+    Keys with one label are left out. In a large key, parts of the most frequent
+    label meet parts of the rest, and the rest's parts meet each other.
+    """
+    labels = blocks.groupBy("key", "label").agg(F.count("*").alias("n"))
+    keys = labels.groupBy("key").agg(F.max_by("label", F.struct("n", "label")).alias("main"), F.max("n").alias("n_main"), F.sum("n").alias("n_all")).where("n_main < n_all")
+    keys = keys.select("key", "main", "n_all", _parts("n_main").alias("mains"), F.ceil((F.col("n_all") - F.col("n_main")) / BLOCK).cast("long").alias("rests"))
+    tile = lambda kind, i, j, label: F.struct(F.xxhash64("key", F.lit(kind), i, j).alias("key"), label.alias("label"))
+    all_of = lambda n: F.sequence(F.lit(0).cast("long"), F.col(n) - 1)
+    main, rest = _own_part(F.col("mains")), _own_part(F.col("rests"))
+    # Between the two sides it only counts on which one a member is.
+    across_main = F.transform(all_of("rests"), lambda j: tile(0, main, j, F.lit(0).cast("long")))
+    across_rest = F.transform(all_of("mains"), lambda i: tile(0, i, rest, F.lit(1).cast("long")))
+    among_rest = F.transform(all_of("rests"), lambda j: tile(1, F.least(rest, j), F.greatest(rest, j), F.col("label")))
+    whole = F.array(F.struct("key", "label"))
+    tiles = F.when(F.col("n_all") <= BLOCK, whole).when(F.col("label") == F.col("main"), across_main).otherwise(F.concat(across_rest, among_rest))
+    return blocks.join(keys, "key").select("same", "size", "point", F.explode(tiles).alias("tile")).select("tile.key", "same", "size", "tile.label", "point")
+
+
 def _search(blocks: DataFrame, near: Likeness, all_pairs: bool) -> DataFrame:
     """Pairs (a, b) of sets that may be near, by an R-tree for each key: all of them, or the best one for each set."""
 
@@ -254,7 +297,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, n: int = 5, id_col
     met = materialize(met, "met")
     members = met.groupBy("key").agg(F.count("*").alias("n"), F.sum(F.xxhash64("same").cast("decimal(20,0)")).alias("members"))
     blocks = met.join(members.groupBy("n", "members").agg(F.min("key").alias("key")), "key").join(groups.drop("doc"), "same")
-    blocks = materialize(blocks.select("key", "same", "size", "point"), "blocks")
+    blocks = materialize(blocks.select("key", "same", "size", "point", "n"), "blocks")
     discard(met)
 
     wanted = blocks.select("same").distinct().join(groups.select("same", "doc"), "same")
@@ -266,12 +309,11 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, n: int = 5, id_col
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(sets, pa.binary())], names=["same", "doc", "shingles"])
 
     sets = materialize(texts.select("same", "doc", text_col).mapInArrow(collect_sets, "same long, doc long, shingles binary"), "sets")
-    links = materialize(_verified(_search(blocks.withColumn("label", F.col("same")), near, all_pairs=False), sets, near), "links")
+    links = materialize(_verified(_search(dealt(blocks).withColumn("label", F.col("same")), near, all_pairs=False), sets, near), "links")
     linked = components(links)
     label = groups.select("same", "doc").join(linked.select(F.col("node").alias("doc"), "component"), "doc", "left").select("same", F.coalesce("component", "doc").alias("label"))
     apart = materialize(blocks.join(label, "same"), "labelled-blocks")
-    open_keys = apart.groupBy("key").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least < most").select("key")
-    more = materialize(_verified(_search(apart.join(open_keys, "key"), near, all_pairs=True), sets, near), "links")
+    more = materialize(_verified(_search(tiled(apart), near, all_pairs=True), sets, near), "links")
     joined = linked if more.isEmpty() else components(links.union(more))
 
     own = groups.select("same", F.col("doc").alias("node")).join(joined, "node", "left").select("same", F.coalesce("component", "node").alias("component"))

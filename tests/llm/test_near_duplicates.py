@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from ledgerlens.llm import jobs
-from ledgerlens.llm.near_duplicates import Likeness, meeting_keys, near_duplicate_groups, shingle_sets
+from ledgerlens.llm.near_duplicates import BLOCK, Likeness, dealt, meeting_keys, near_duplicate_groups, shingle_sets, tiled
 
 
 def all_pairs(texts, percent, n):
@@ -79,6 +79,42 @@ def test_a_short_text_alone(words):
     assert len(alone) == (max(1, words - 4) if words else 0)
 
 
+def test_large_keys_are_split_without_losing_a_pair(spark):
+    """No tree gets a whole large key, and members with different labels still meet."""
+    label = lambda i: 0 if i < 1500 else i % 40
+    rows = [(1, i, label(i), 2600) for i in range(2600)] + [(2, i, i % 2, 30) for i in range(30)] + [(3, i, 5, 700) for i in range(700)]
+    blocks = spark.createDataFrame(rows, "key long, same long, label long, n long").selectExpr("*", "1L as size", "cast('' as binary) as point")
+    parts = dealt(blocks).groupBy("key").count().collect()
+    assert sum(r["count"] for r in parts) == len(rows)
+    assert max(r["count"] for r in parts) < 1.5 * BLOCK
+    tiles = {}
+    for r in tiled(blocks).collect():
+        tiles.setdefault(r.key, []).append((r.same, r.label))
+    assert max(map(len, tiles.values())) < 3 * BLOCK
+    met = np.zeros((2600, 2600), bool)
+    for members in tiles.values():
+        same, own = np.array(members).T
+        met[np.ix_(same, same)] |= own[:, None] != own
+    labels = np.array([label(i) for i in range(2600)])
+    assert (met | (labels[:, None] == labels)).all()
+    assert not (met & (labels[:, None] == labels))[30:, 30:].any()
+
+
+def test_thousands_of_edited_copies(spark):
+    """Copies of one text, each with other words changed, and some that are too far off."""
+    chance = random.Random(3)
+    base = [f"w{i}" for i in range(150)]
+    texts = {}
+    for i in range(2000):
+        text = list(base)
+        for _ in range(12 if i % 100 == 0 else 2):
+            text[chance.randrange(len(text))] = f"x{chance.randrange(10**6)}"
+        texts[i] = " ".join(text)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(4)
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicate_groups(docs, 90, 3).collect()}
+    assert got == all_pairs(texts, 90, 3)
+
+
 def test_empty_table(spark):
     assert near_duplicate_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
