@@ -17,6 +17,7 @@ from ledgerlens.llm.chat import format_conversations, read_conversations
 from ledgerlens.llm.line_dedup import apply_keep_bitmaps, line_keep_bitmaps
 from ledgerlens.llm.near_duplicates import near_duplicate_groups
 from ledgerlens.llm.packing import pack_documents
+from ledgerlens.llm.phrase_index import contaminated_documents
 from ledgerlens.llm.repeated_passages import remove_repeats
 from ledgerlens.llm.top_vectors import nearest_vectors, whole_components
 
@@ -109,3 +110,16 @@ def repeats_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return remove_repeats(table(spark, tables_dir, "documents").select("doc_id", "text")).select(
         "doc_id", (F.octet_length("kept") + F.col("n_removed")).alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's words that stand in a passage of ten words from the benchmark, and the items they come from."""
+    found = contaminated_documents(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"), n=10)
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
