@@ -68,18 +68,21 @@ def phrase_matches(index: DataFrame, ranked: DataFrame) -> DataFrame:
     """
     second = F.when(F.size("terms") > 1, F.col("terms")[1]).otherwise(F.col("terms")[0])
     rare = ranked.select("phrase", F.col("terms")[0].alias("first"), second.alias("second"))
-    starts = index.join(rare.select("phrase", "second", F.col("first.word").alias("word"), F.col("first.offset").alias("offset")), "word")
+    # Written on their own, these lists have a size that Spark can go by when it chooses a join.
+    words = materialize(rare.select(F.explode(F.array("first.word", "second.word")).alias("word")).distinct(), "rare-words")
+    short = materialize(index.join(words, "word", "left_semi"), "short-lists")
+    starts = short.join(rare.select("phrase", "second", F.col("first.word").alias("word"), F.col("first.offset").alias("offset")), "word")
     starts = starts.select("phrase", *_DOC, (F.col("position") - F.col("offset")).alias("start"), "second").where("start >= 0")
     starts = starts.select("phrase", *_DOC, "start", (F.col("start") + F.col("second.offset")).alias("position"), F.col("second.word").alias("word"))
-    short_lists = index.join(rare.select(F.col("second.word").alias("word")).distinct(), "word", "left_semi")
-    met = materialize(starts.join(short_lists, ["word", *_DOC, "position"], "left_semi").select("phrase", *_DOC, "start").distinct(), "phrase-starts")
+    met = materialize(starts.join(short, ["word", *_DOC, "position"], "left_semi").select("phrase", *_DOC, "start").distinct(), "phrase-starts")
+    holders = materialize(met.select(*_DOC).distinct(), "phrase-holders")
 
     needed = met.join(ranked, "phrase").select("phrase", *_DOC, "start", F.size("terms").alias("n_words"), F.explode("terms").alias("term"))
     needed = needed.select("phrase", *_DOC, "start", "n_words", F.col("term.word").alias("word"), (F.col("start") + F.col("term.offset")).alias("position"))
-    around = index.join(met.select(*_DOC).distinct(), _DOC, "left_semi")
+    around = index.join(holders, _DOC, "left_semi")
     found = needed.join(around, ["word", *_DOC, "position"], "left_semi").groupBy("phrase", *_DOC, "start", "n_words").count()
     matches = materialize(found.where("count = n_words").drop("count"), "phrase-matches")
-    discard(met)
+    discard(words, short, met, holders)
     return matches
 
 
