@@ -15,6 +15,7 @@ from ledgerlens.llm import language, quality
 from ledgerlens.llm.bpe import decode_tokens, encode_texts, ranks_file
 from ledgerlens.llm.chat import format_conversations, read_conversations
 from ledgerlens.llm.line_dedup import apply_keep_bitmaps, line_keep_bitmaps
+from ledgerlens.llm.lexical_search import ranked_documents
 from ledgerlens.llm.near_duplicates import near_duplicate_groups
 from ledgerlens.llm.packing import pack_documents
 from ledgerlens.llm.phrase_index import contaminated_documents
@@ -123,3 +124,8 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def ranked_for_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by their terms."""
+    return ranked_documents(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"), k=10)

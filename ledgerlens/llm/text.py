@@ -87,9 +87,9 @@ def span_hash(prefix: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndar
     return mix((prefix[end] - prefix[start]) * inverse[start] + (end - start).astype(np.uint64))
 
 
-def words(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts and ends of the words (runs without ASCII white space), and each row's first word."""
-    solid = ~SPACE[data]
+def words(data: np.ndarray, at: np.ndarray, apart: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of the words (runs without the bytes marked in ``apart``: ASCII white space), and each row's first word."""
+    solid = ~apart[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[at] = True
     before, after = np.ones(len(data), bool), np.ones(len(data), bool)
