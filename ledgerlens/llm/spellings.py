@@ -27,7 +27,7 @@ from ledgerlens.session import discard, materialize
 
 #: Letters of words, once A-Z are lower-cased, in code-point order: a-z and U+00C0 to U+00FF.
 LETTERS = np.array([*range(0x61, 0x7B), *range(0xC0, 0x100)], np.uint64)
-_BETWEEN_WORDS = "[^A-Za-zÀ-ÿ]+"
+_BETWEEN_WORDS = r"[^a-z\xC0-\xFF]+"
 
 _LANES = 8
 _WORDS_A_BLOCK = 32
