@@ -25,8 +25,8 @@ from tokenizers import Tokenizer, decoders, models, pre_tokenizers
 
 from ledgerlens.llm.text import prefix_hash, slices, span_hash
 
-#: Pieces remembered between batches; beyond it the memory begins anew.
-REMEMBERED = 1_000_000
+#: Pieces remembered between batches, some 100 bytes each; beyond it the memory begins anew.
+REMEMBERED = 200_000
 #: New pieces that go to the tokenizer as one text.
 JOINED = 500
 
@@ -110,7 +110,7 @@ class BatchCodec:
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """(ids, row offsets) for runs of rows, in order; null and empty texts have no ids."""
-        for _, data, at in slices(texts, 2 << 20):
+        for _, data, at in slices(texts):
             rows = len(at) - 1
             if not len(data):
                 yield np.zeros(0, np.uint32), np.zeros(rows + 1, np.int64)
@@ -171,18 +171,22 @@ def codec(content: bytes) -> BatchCodec:
     return BatchCodec(tokenizer_of(read_ranks(content)))
 
 
-def encode_texts(docs: DataFrame, vocabulary: bytes, text_col: str = "text", offsets: bool = False, packed: bool = False) -> DataFrame:
+def encode_texts(docs: DataFrame, vocabulary: bytes, text_col: str = "text", offsets: bool = False, packed: bool = False, decoded: bool = False) -> DataFrame:
     """``docs`` with ``token_ids``, and with ``offsets`` also ``token_starts`` and ``token_ends`` in characters.
 
+    With ``decoded`` the column ``decoded`` holds the bytes that the ids decode
+    to, as ``decode_tokens`` gives them, without a second pass.
+
     Ids are an array of int, or with ``packed`` binary: little-endian unsigned
     32-bit numbers, as training loaders map them. Null and empty texts have no
     ids. Strings of special tokens inside a text are ordinary text. Columns of
     the added names are replaced; all others stay. Memory follows the longest
     text, not the number of rows.
     """
-    added = ["token_ids", *(["token_starts", "token_ends"] if offsets else [])]
-    kinds = [T.BinaryType() if packed else T.ArrayType(T.IntegerType()), *[T.ArrayType(T.IntegerType())] * 2]
-    schema = T.StructType([f for f in docs.schema if f.name not in added] + [T.StructField(n, k) for n, k in zip(added, kinds, strict=False)])
+    whole = T.ArrayType(T.IntegerType())
+    kinds = {"token_ids": T.BinaryType() if packed else whole} | ({"token_starts": whole, "token_ends": whole} if offsets else {}) | ({"decoded": T.BinaryType()} if decoded else {})
+    added = list(kinds)
+    schema = T.StructType([f for f in docs.schema if f.name not in added] + [T.StructField(n, k) for n, k in kinds.items()])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(vocabulary)
@@ -195,6 +199,8 @@ def encode_texts(docs: DataFrame, vocabulary: bytes, text_col: str = "text", off
                 if offsets:
                     spans = [own.character_spans(ids[a:b]) for a, b in zip(at[:-1], at[1:], strict=True)]
                     arrays += [_lists(np.concatenate([s[i] for s in spans]), at) for i in (0, 1)]
+                if decoded:
+                    arrays.append(_decoded(own, ids, at))
                 yield pa.RecordBatch.from_arrays([part.column(f.name) for f in schema if f.name not in added] + arrays, names=schema.names)
 
     return docs.drop(*added).mapInArrow(encode, schema)
@@ -208,6 +214,11 @@ def _binary(values: np.ndarray, at: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(at) - 1, [None, pa.py_buffer(at.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(values))])
 
 
+def _decoded(own: BatchCodec, ids: np.ndarray, at: np.ndarray) -> pa.Array:
+    end = np.concatenate([[0], np.cumsum(own.token_length[ids])])
+    return _binary(own.decode(ids), end[at])
+
+
 def decode_tokens(tokens: DataFrame, vocabulary: bytes, ids_col: str = "token_ids") -> DataFrame:
     """``tokens`` with ``decoded``: the exact bytes of each row's ids, an array of int or packed.
 
@@ -222,12 +233,10 @@ def decode_tokens(tokens: DataFrame, vocabulary: bytes, ids_col: str = "token_id
         own = codec(vocabulary)
         for batch in batches:
             row = 0
-            for part in _parts(batch.column(ids_col), packed):
-                ids, at = part
-                end = np.concatenate([[0], np.cumsum(own.token_length[ids])])
+            for ids, at in _parts(batch.column(ids_col), packed):
                 rows = batch.slice(row, len(at) - 1)
                 row += len(at) - 1
-                yield pa.RecordBatch.from_arrays([*rows.columns, _binary(own.decode(ids), end[at])], names=schema.names)
+                yield pa.RecordBatch.from_arrays([*rows.columns, _decoded(own, ids, at)], names=schema.names)
 
     return tokens.drop("decoded").mapInArrow(decode, schema)
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import language, quality
-from ledgerlens.llm.bpe import decode_tokens, encode_texts, ranks_file
+from ledgerlens.llm.bpe import encode_texts, ranks_file
 from ledgerlens.llm.chat import format_conversations, read_conversations
 from ledgerlens.llm.line_dedup import apply_keep_bitmaps, line_keep_bitmaps
 from ledgerlens.llm.lexical_search import ranked_documents
@@ -51,9 +51,8 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's token ids and the bytes they decode to, as digests."""
-    ranks = vocabulary(spark, "byte_bpe_50k.tiktoken")
-    tokens = encode_texts(table(spark, tables_dir, "documents").select("doc_id", "text"), ranks, packed=True).drop("text")
-    return decode_tokens(tokens, ranks).select(
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    return encode_texts(docs, vocabulary(spark, "byte_bpe_50k.tiktoken"), packed=True, decoded=True).select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),

@@ -5,10 +5,11 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 
-from ledgerlens.llm import jobs
+from ledgerlens.llm import bpe, jobs
 from ledgerlens.llm.bpe import decode_tokens, encode_texts, read_ranks
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -39,7 +40,25 @@ def test_odd_texts(spark, ranks, reference):
             assert row.token_starts == starts
             assert row.token_ends[-1] == len(row.text)
     assert all(bytes(r.decoded) == (r.text or "").encode() for r in decode_tokens(encoded, ranks).collect())
-    assert encode_texts(docs.limit(0), ranks).count() == 0
+    assert encode_texts(docs.limit(0), ranks).count() == decode_tokens(encoded.limit(0), ranks).count() == 0
+
+
+def test_full_memory_changes_nothing(ranks, reference, monkeypatch):
+    monkeypatch.setattr(bpe, "REMEMBERED", 1)
+    codec = bpe.BatchCodec(bpe.tokenizer_of(read_ranks(ranks)))
+    for _ in range(3):
+        ids = np.concatenate([x for x, _ in codec.encode(pa.array(ODD))])
+        assert ids.tolist() == [i for t in ODD for i in reference.encode_ordinary(t or "")]
+
+
+def test_repeated_rows_and_one_pass(spark, ranks, reference):
+    """Repeated rows, ids in binary form, and decoding along with encoding."""
+    docs = spark.createDataFrame([(1, t, "clash") for t in ODD * 3], "id int, text string, token_ids string")
+    rows = encode_texts(docs, ranks, packed=True, decoded=True).collect()
+    assert sorted(map(repr, (r.text for r in rows))) == sorted(map(repr, ODD * 3))
+    for r in rows:
+        assert bytes(r.token_ids) == np.array(reference.encode_ordinary(r.text or ""), "<u4").tobytes()
+        assert bytes(r.decoded) == (r.text or "").encode()
 
 
 def test_documents_table(spark, tables_dir, reference):
