@@ -28,7 +28,7 @@ from ledgerlens.session import discard, materialize
 
 #: Distinct terms of all items in a block; what tasks get of the items is bounded by it.
 BLOCK_TERMS = 1_000_000
-#: The longest vectors, searched first for a score to beat.
+#: About so many of the longest vectors are searched first, for a score to beat.
 FIRST_BUCKET = 10_000
 _HEAVIEST = 4
 
@@ -182,7 +182,9 @@ def _ranked_block(docs: DataFrame, block: pa.Table, k: int) -> DataFrame:
     def search(part: DataFrame) -> DataFrame:
         return part.mapInArrow(lambda batches: _search(queries, k, len(vocabulary), batches), "item int, doc_id long, score long")
 
-    for r in _best(search(vectors.orderBy(F.desc("length")).limit(FIRST_BUCKET)), k).where(F.col("rank") == k).collect():  # a row an item at most
+    share = max(0.0, 1 - FIRST_BUCKET / max(vectors.count(), 1))
+    longest = vectors.agg(F.percentile_approx("length", share)).first()[0] or 0.0
+    for r in _best(search(vectors.where(F.col("length") >= longest)), k).where(F.col("rank") == k).collect():  # a row an item at most
         queries[r.item].least = r.score
     result = materialize(_best(search(vectors), k), "ranked")
     discard(counted, vectors)
