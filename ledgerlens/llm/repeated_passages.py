@@ -160,26 +160,34 @@ def _may_share(sides: np.ndarray, run: np.ndarray, runs: int) -> np.ndarray:
     return out | unsure[run] & (np.bincount(run, minlength=runs) > 1)[run]
 
 
-def _edge_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _stretches_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, pa.StructArray]]:
+    """(rows, bytes, where each stretch begins in them, stretches) for documents that come with a list of stretches, slice by slice."""
     for batch in batches:
-        data, at = utf8(batch.column("text"))
-        item = batch.column("item").to_numpy()
-        start = at[:-1] + item // 128
-        out = [data[a:b].tobytes() for a, b in zip(start.tolist(), (start + item % 128 + LENGTH - 1).tolist(), strict=True)]
-        yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in ("key", "key2", "doc")), pa.array(out, pa.binary())], names=["key", "key2", "doc", "content"])
+        for row, data, at in slices(batch.column("text")):
+            rows = batch.slice(row, len(at) - 1)
+            lists = rows.column("stretches")
+            own = np.repeat(np.arange(len(rows)), lists.value_lengths().to_numpy())
+            found = lists.flatten()
+            yield rows.select(["doc"]).take(pa.array(own)), data, at[own] + found.field("item").to_numpy() // 128, found
+
+
+def _edge_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows, data, start, found in _stretches_of(batches):
+        end = start + found.field("item").to_numpy() % 128 + LENGTH - 1
+        out = [data[a:b].tobytes() for a, b in zip(start.tolist(), end.tolist(), strict=True)]
+        yield pa.RecordBatch.from_arrays([found.field("key"), found.field("key2"), rows.column(0), pa.array(out, pa.binary())], names=["key", "key2", "doc", "content"])
 
 
 def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(string, doc, start) for every string of the stretches, by its hash."""
-    for batch in batches:
-        doc, item = (batch.column(n).to_numpy() for n in ("doc", "item"))
-        for row, data, at in slices(batch.column("text")):
-            own = slice(row, row + len(at) - 1)
-            size = item[own] % 128
-            which = np.repeat(np.arange(len(size)), size)
-            start = item[own][which] // 128 + np.arange(len(which)) - (np.cumsum(size) - size)[which]
-            string = span_hash(prefix_hash(data), at[which] + start, at[which] + start + LENGTH)
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (string.view(np.int64), doc[own][which], start)], names=["string", "doc", "start"])
+    for rows, data, begin, found in _stretches_of(batches):
+        item = found.field("item").to_numpy()
+        size = item % 128
+        which = np.repeat(np.arange(len(size)), size)
+        more = np.arange(len(which)) - (np.cumsum(size) - size)[which]
+        at = begin[which] + more
+        string = span_hash(prefix_hash(data), at, at + LENGTH)
+        yield pa.RecordBatch.from_arrays([pa.array(string.view(np.int64)), rows.column(0).take(pa.array(which)), pa.array(item[which] // 128 + more)], names=["string", "doc", "start"])
 
 
 def _edge_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -243,18 +251,23 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     whole = found.where(F.col("kind") == _COPY).select("doc", "item").union(opened.where("doc > first_doc").select("doc", "item"))
     whole = whole.select("doc", F.expr("item div 128").alias("start"), F.expr("item % 128").alias("size"))
 
+    def with_stretches(found: DataFrame, columns: list[str]) -> DataFrame:
+        """Each text once, with its stretches in a list: there are no more of them than bytes."""
+        lists = found.groupBy("doc").agg(F.collect_list(F.struct(*columns)).alias("stretches"))
+        return texts.join(lists.hint("merge"), "doc").select("doc", "text", "stretches")
+
     # Where contents differ around a representative, one holder of each content is enough.
     columns = ["key", "key2", "doc", "item"]
     open_edges = opened.where("doc = first_doc").join(mixed, "key")
     edges = found.where(F.col("kind") == _EDGE).select(columns).union(open_edges.where("not crowd").select(columns))
     holders = edges.groupBy("key", "key2").agg(F.min(F.struct("doc", "item")).alias("at")).select("key", "key2", "at.doc", "at.item")
-    contents = texts.join(holders.hint("merge"), "doc").select("key", "key2", "doc", "item", "text").mapInArrow(_edge_texts, "key long, key2 long, doc long, content binary")
+    contents = with_stretches(holders, ["key", "key2", "item"]).mapInArrow(_edge_texts, "key long, key2 long, doc long, content binary")
     matches = contents.repartition("key").sortWithinPartitions("key", "doc").mapInArrow(_edge_matches, "key long, key2 long, first long, size long")
     partly = edges.join(matches, ["key", "key2"]).select("doc", (F.expr("item div 128") + F.col("first")).alias("start"), "size")
 
     # Where they are too many for an index, every string is looked up by itself.
     crowd = found.where(F.col("kind") == _CROWD).select("doc", "item").union(open_edges.where("crowd").select("doc", "item"))
-    strings = texts.join(crowd.hint("merge"), "doc").select("doc", "item", "text").mapInArrow(_strings, "string long, doc long, start long")
+    strings = with_stretches(crowd, ["item"]).mapInArrow(_strings, "string long, doc long, start long")
     shared = strings.groupBy("string").agg(F.min("doc").alias("first_doc"), F.max("doc").alias("last_doc")).where("first_doc < last_doc")
     # Dealt anew, so that Spark can split the rows of a string that very many documents have.
     again = strings.join(shared.select("string", "first_doc").repartition("string"), "string").where("doc > first_doc")
