@@ -9,6 +9,8 @@ snapshot from the same previous one, so each batch counts exactly once.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -50,9 +52,9 @@ class VersionedTable:
         v = self.latest() if version is None else version
         return None if v is None else self.spark.read.parquet(self.path(v))
 
-    def write(self, df: DataFrame, version: int, keep: int = 2) -> None:
+    def write(self, df: DataFrame, version: int, keep: int = 2, partition_by: Sequence[str] = ()) -> None:
         """Write snapshot ``version``, then drop snapshots this object wrote that are no longer needed."""
-        df.write.mode("overwrite").parquet(self.path(version))
+        df.write.mode("overwrite").partitionBy(*partition_by).parquet(self.path(version))
         self._made.append(version)
         stale = [v for v in self._made[:-keep] if v < version]
         for v in stale:
