@@ -64,8 +64,8 @@ def grouped_whole(x: Column) -> Column:
     return F.format_number(x.cast("decimal(38,10)"), 0)
 
 
-def compact_number(value: Column | str) -> Column:
-    """Short money label: ``$1.23M``, ``-$4.56K``, ``$999``; null reads ``$0``.
+def compact_number(value: Column | str, currency: str = "$") -> Column:
+    """Short money label: ``$1.23M``, ``-$4.56K``, ``$999``; null reads ``$0``. Quantities take no ``currency``: ``4.56K``.
 
     The unit is chosen on the unrounded magnitude, so 999,999 reads
     ``$1000.00K``. Below a thousand the magnitude is rounded to a whole
@@ -80,7 +80,7 @@ def compact_number(value: Column | str) -> Column:
         .otherwise(grouped_whole(F.floor(a + F.lit(0.5))))
     )
     sign = F.when(v < 0, F.lit("-")).otherwise(F.lit(""))
-    return F.when(v.isNull(), F.lit("$0")).otherwise(F.concat(sign, F.lit("$"), body))
+    return F.when(v.isNull(), F.lit(f"{currency}0")).otherwise(F.concat(sign, F.lit(currency), body))
 
 
 def percent_text(value: Column | str) -> Column:
@@ -89,6 +89,19 @@ def percent_text(value: Column | str) -> Column:
     return F.when(v.isNotNull(), F.concat(_two_decimals(v), F.lit("%")))
 
 
+def growth_text(growth: Column | str) -> Column:
+    """Growth with its sign, two decimals and ``%``: ``+12.34%``, ``-0.00%``; null stays null."""
+    g = _c(growth)
+    return F.concat(F.when(g >= 0, F.lit("+")).otherwise(F.lit("-")), percent_text(F.abs(g)))
+
+
+def card_text(metric: Column | str, value: Column | str) -> Column:
+    """A KPI card's figure: margin in percent, quantity as a short number, money with ``$``; ``--`` for nothing or 0."""
+    m, v = _c(metric), _c(value)
+    text = F.when(m == "margin", percent_text(v)).when(m == "qty", compact_number(v, "")).otherwise(compact_number(v))
+    return F.when(v.isNull() | (v == 0), F.lit("--")).otherwise(text)
+
+
 def quantity_text(value: Column | str) -> Column:
     """Whole number, halves toward plus infinity, grouped with ``,``; null reads ``0``."""
     v = _c(value)
