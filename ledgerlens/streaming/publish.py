@@ -5,7 +5,10 @@ by sale day and micro-batch, and a one-row manifest snapshot records the
 window and the last batch it covers. Readers take the newest manifest and
 read only the day partitions inside its window and the batches it covers,
 so a batch still being written is never seen. When the anchor moves, day
-partitions that fell out of the window are deleted; the work per file is
+partitions that this stream wrote and that were out of the window before are
+deleted: a reader of the manifest before the newest one still finds its files.
+Days that an earlier run wrote are never read again, but they stay on disk;
+``expired_days`` lists them for whoever owns the folder. The work per file is
 proportional to that file, not to the table.
 """
 
@@ -43,7 +46,7 @@ def publish_window_stream(
         dated = batch.withColumn("date", sale_day("date")).where(F.col("date").isNotNull())
         days = sorted(r[0] for r in dated.select("date").distinct().collect())
         prev = manifest.read(manifest.latest(before=batch_id))
-        prev_end = None if prev is None else prev.first()["end_date"]
+        prev_start, prev_end = (None, None) if prev is None else prev.first()[:2]
         candidates = [d for d in (prev_end, days[-1] if days else None) if d is not None]
         if not candidates:
             return
@@ -61,7 +64,8 @@ def publish_window_stream(
         written_days.update(d for d in days if start <= d <= end)
         record = spark.createDataFrame([(start, end, batch_id)], "start_date date, end_date date, last_batch long")
         manifest.write(record.coalesce(1), batch_id)
-        for d in sorted(x for x in written_days if x < start):
+        expired = start if prev is None else prev_start
+        for d in sorted(x for x in written_days if x < expired):
             fs, p, _ = hadoop_path(spark, f"{rows_path}/day={d.isoformat()}")
             fs.delete(p, True)
             written_days.discard(d)
@@ -83,3 +87,14 @@ def read_published(spark: SparkSession, folder: str) -> DataFrame | None:
     rows = spark.read.parquet(f"{folder}/rows")
     live = rows.where(F.col("day").between(F.lit(m["start_date"]), F.lit(m["end_date"])) & (F.col("batch") <= m["last_batch"]))
     return live.select(*ALL_COLUMNS)
+
+
+def expired_days(spark: SparkSession, folder: str) -> list[str]:
+    """The day folders on disk that lie before the published window, oldest first; nothing reads them any more."""
+    manifest = VersionedTable(spark, f"{folder}/manifest").read()
+    fs, rows, _ = hadoop_path(spark, f"{folder}/rows")
+    if manifest is None or not fs.exists(rows):
+        return []
+    start = manifest.first()["start_date"].isoformat()
+    days = [s.getPath() for s in fs.listStatus(rows) if s.getPath().getName().startswith("day=")]
+    return sorted(p.toString() for p in days if p.getName()[len("day=") :] < start)
