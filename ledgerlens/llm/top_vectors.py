@@ -1,10 +1,10 @@
 """Exact nearest vectors by inner product, reading sorted lists and no more of them than needed.
 
-Each component of a block of candidates is one sorted list. A query reads its
-lists from their best ends in step. What has been read gives every candidate a
-lower and an upper bound of its score; once few candidates can still reach the
-k-th best lower bound, the others are out for certain and only the few are
-scored in full. Blocks of queries meet blocks of candidates, so no side is ever
+Each component of a block of candidates is one sorted list. The lists are read
+from both ends in step, for all queries of a block at once, and every candidate
+met is scored in full. What none of the lists has shown yet can't score more
+than the values at which they were left; a query whose k-th best score is above
+that is done. Blocks of queries meet blocks of candidates, so no side is ever
 held whole by a task or the driver.
 """
 
@@ -18,6 +18,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK = 4096
+_TOGETHER = 512  # queries scored at once
+_EXACT = 1 << 53  # doubles hold whole numbers up to here
+_NONE = -(1 << 63)  # no score to reach yet
+
+
+def reading_order(order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The candidates as the lists show them when read from both ends in step, and at which depth each comes up."""
+    width, n = order.shape
+    depth = np.zeros(n, np.int64)
+    if width:
+        places = np.empty((width, n), np.int64)
+        np.put_along_axis(places, order, np.minimum(np.arange(n), np.arange(n)[::-1])[None, :], 1)
+        depth = places.min(axis=0)
+    met = np.argsort(depth, kind="stable")
+    return met, depth[met]
 
 
 def best_of_block(ids: np.ndarray, vectors: np.ndarray, order: np.ndarray, query: np.ndarray, own: int, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -25,30 +40,43 @@ def best_of_block(ids: np.ndarray, vectors: np.ndarray, order: np.ndarray, query
 
     ``order``: for each component the candidates from smallest to largest value.
     """
-    n = len(ids)
-    used = np.flatnonzero(query)
-    weights = query[used]
-    # Each list's candidates and contributions from the best to the worst.
-    lists = np.where((weights > 0)[:, None], order[used, ::-1], order[used])
-    gains = vectors[lists, used[:, None]] * weights[:, None]
-    read = np.zeros((n, len(used)), bool)
-    total = np.zeros(n)
-    others = ids != own
-    depth, alive = 0, np.flatnonzero(others)
-    while depth < n and len(alive) > 8 * k and len(used):
-        stop = min(n, max(n // 8, 2 * depth, k + 1))
-        seen = lists[:, depth:stop]
-        total += np.bincount(seen.ravel(), gains[:, depth:stop].ravel(), n)
-        read[seen, np.arange(len(used))[:, None]] = True
-        depth = stop
-        unread = (~read[alive]).astype(float)
-        low = total[alive] + unread @ gains[:, -1]
-        high = total[alive] + unread @ gains[:, depth - 1]
-        if len(alive) > k:
-            alive = alive[high >= np.partition(low, -k)[-k]]
-    scores = vectors[alive] @ query
-    best = np.lexsort((ids[alive], -scores))[:k]
-    return ids[alive][best], scores[best]
+    return best_of_queries(ids, vectors, order, reading_order(order), query[None, :], np.array([own]), k)[0]
+
+
+def best_of_queries(
+    ids: np.ndarray, vectors: np.ndarray, order: np.ndarray, reading: tuple[np.ndarray, np.ndarray], queries: np.ndarray, own: np.ndarray, k: int, least: np.ndarray | None = None
+) -> list[tuple[np.ndarray, np.ndarray]]:
+    """``best_of_block`` for each of many queries; candidates that score below a query's ``least`` may be left out."""
+    n, width = vectors.shape
+    met, depths = reading
+    largest = [max(int(x.max(initial=0)), -int(x.min(initial=0))) for x in (vectors, queries)]
+    kind = np.float64 if largest[0] * largest[1] * max(width, 1) < _EXACT else np.int64
+    lists, asked = vectors[met].astype(kind), queries.astype(kind)
+    lowest = kind(_NONE)
+    floor = np.full(len(queries), lowest, kind) if least is None else least.astype(kind)
+    out: list[tuple[np.ndarray, np.ndarray]] = [(ids[:0], np.zeros(0, np.int64))] * len(queries)
+    live, scores = np.arange(len(queries)), np.zeros((len(queries), 0), kind)
+    depth, seen = 0, 0
+    while len(live):
+        depth = max(n // 64, 2 * depth, k + 1)
+        stop = int(np.searchsorted(depths, depth))
+        fresh = asked[live] @ lists[seen:stop].T
+        fresh[own[live][:, None] == ids[met[seen:stop]][None, :]] = lowest
+        scores, seen = np.concatenate([scores, fresh], axis=1), stop
+        reached = floor[live]
+        if seen > k:
+            reached = np.maximum(reached, np.partition(scores, -k, axis=1)[:, -k])
+        done = np.ones(len(live), bool)
+        if seen < n:
+            low, high = (vectors[order[:, at], np.arange(width)].astype(kind) for at in (depth, n - 1 - depth))
+            done = np.maximum(asked[live], 0) @ high + np.minimum(asked[live], 0) @ low < reached
+        for i in np.flatnonzero(done).tolist():
+            good = np.flatnonzero((scores[i] >= reached[i]) & (ids[met[:seen]] != own[live[i]]))
+            names, found = ids[met[good]], scores[i, good].astype(np.int64)
+            best = np.lexsort((names, -found))[:k]
+            out[live[i]] = names[best], found[best]
+        live, scores = live[~done], scores[~done]
+    return out
 
 
 def _packed(vectors: DataFrame) -> DataFrame:
@@ -92,6 +120,7 @@ def nearest_vectors(queries: DataFrame, candidates: DataFrame, k: int = 10) -> D
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, block = None, None
+        reached: dict[bytes, np.ndarray] = {}  # by block of queries, the k-th best scores so far
         for batch in batches:
             for query_ids, asked_for, ids, vectors in zip(*(batch.column(i).to_pylist() for i in range(4)), strict=True):
                 asking = np.frombuffer(query_ids, np.int64)
@@ -99,14 +128,22 @@ def nearest_vectors(queries: DataFrame, candidates: DataFrame, k: int = 10) -> D
                 if last != ids:
                     names = np.frombuffer(ids, np.int64)
                     values = np.frombuffer(vectors, np.int64).reshape(len(names), -1)
-                    last, block = ids, (names, values, np.argsort(values, axis=0, kind="stable").T)
-                names, values, order = block
+                    order = np.argsort(values, axis=0, kind="stable").T
+                    last, block = ids, (names, values, order, reading_order(order))
+                names, values, order, reading = block
                 width = min(values.shape[1], wanted.shape[1])
-                found = [(q, *best_of_block(names, values[:, :width], order[:width], v[:width], q, k)) for q, v in zip(asking.tolist(), wanted, strict=True)]
+                found = []
+                for at in range(0, len(asking), _TOGETHER):
+                    part = slice(at, at + _TOGETHER)
+                    least = reached[query_ids][part] if query_ids in reached else None
+                    found += best_of_queries(names, values[:, :width], order[:width], reading, wanted[part, :width], asking[part], k, least)
+                full = np.array([int(f[1][-1]) if len(f[1]) == k else _NONE for f in found])
+                reached[query_ids] = np.maximum(full, reached.get(query_ids, _NONE))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.repeat(asking, [len(f[1]) for f in found])), *(pa.array(np.concatenate([f[i] for f in found])) for i in (1, 2))], names=["query_id", "vec_id", "score"]
+                    [pa.array(np.repeat(asking, [len(f[1]) for f in found])), *(pa.array(np.concatenate([f[i] for f in found])) for i in (0, 1))], names=["query_id", "vec_id", "score"]
                 )
 
-    found = left.join(right, "part").select("query_ids", "queries", "ids", "vectors").mapInArrow(search, "query_id long, vec_id long, score long")
+    # Merged, not broadcast: either side grows with the table, and its rows are whole blocks.
+    found = left.hint("merge").join(right, "part").select("query_ids", "queries", "ids", "vectors").mapInArrow(search, "query_id long, vec_id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

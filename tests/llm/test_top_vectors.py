@@ -5,7 +5,7 @@ import math
 import numpy as np
 
 from ledgerlens.llm import jobs
-from ledgerlens.llm.top_vectors import best_of_block, nearest_vectors, whole_components
+from ledgerlens.llm.top_vectors import best_of_block, best_of_queries, nearest_vectors, reading_order, whole_components
 
 
 def full_scan(vectors, queries, k):
@@ -43,3 +43,23 @@ def test_embeddings_table(spark, tables_dir):
     for r in jobs.nearest_embeddings(spark, tables_dir).orderBy("query_id", "rank").collect():
         got.setdefault(r.query_id, []).append((r.vec_id, r.score))
     assert got == expected
+
+
+def test_lists_are_left_early():
+    """What the lists show last can't win here, so it is never scored."""
+    values = np.array([[i * i, -i] for i in range(2000)])
+    order = np.argsort(values, axis=0, kind="stable").T
+    met, depths = reading_order(order)
+    inner = met[depths > 500]
+    ids = np.arange(2000)
+    expected = best_of_block(ids, values, order, np.array([1, 0]), 1999, 5)
+    spoilt = values.copy()
+    spoilt[inner] = 10**8  # made up: scoring any of them would show
+    got = best_of_queries(ids, spoilt, order, (met, depths), np.array([[1, 0]]), np.array([1999]), 5)[0]
+    assert [x.tolist() for x in got] == [x.tolist() for x in expected] == [[1998, 1997, 1996, 1995, 1994], [i * i for i in range(1998, 1993, -1)]]
+
+
+def test_blocks_are_never_broadcast(spark, tables_dir):
+    """Query blocks repeat for every part of the candidates; sent to the driver they would grow with the table."""
+    plan = jobs.nearest_embeddings(spark, tables_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
