@@ -1,17 +1,20 @@
 """Keeping reports current as Parquet drop files land, with Structured Streaming.
 
-The drop folder is read with the file source, one file per micro-batch by
-default, so a file's rows always arrive together and files are taken in the
-order they landed. Each job keeps a small state table that does not grow
-with the row count: sums per sale day and category, from which the daily
-totals, the category master table, the KPI comparison and the daily trend
-are all read back, with the anchor and window recomputed from the state.
-Progress lives in the query's checkpoint, so a restart resumes after the
-last committed file.
+The drop folder is read with the file source in the order the files landed.
+A micro-batch takes whole files: the one that just landed, or many at once
+when a backlog waits, so that catching up costs what the rows cost and not a
+round of jobs for each file. Each file leaves its own sums per sale day and
+category, which are then added to the state table. The daily totals, the
+category master table, the KPI comparison and the daily trend are all read
+back from such sums, as of the newest file or as of any earlier one, with the
+anchor and window recomputed from them. Progress lives in the query's
+checkpoint, so a restart resumes after the last committed file.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -22,10 +25,12 @@ from ledgerlens.sources.sales import SalesWindow, conform_sales, read_parquet_tr
 from ledgerlens.streaming.state import VersionedTable
 
 STATE_KEYS = ("day", "category")
+#: The most files that one micro-batch takes from a backlog.
+FILES_TOGETHER = 1000
 
 
-def drop_stream(spark: SparkSession, folder: str, files_per_trigger: int = 1) -> DataFrame:
-    """The drop folder as a stream: every Parquet file at any depth, ``files_per_trigger`` at a time."""
+def drop_stream(spark: SparkSession, folder: str, files_per_trigger: int = FILES_TOGETHER) -> DataFrame:
+    """The drop folder as a stream: every Parquet file at any depth, at most ``files_per_trigger`` at a time."""
     schema = read_parquet_tree(spark, folder).schema
     raw = (
         spark.readStream.schema(schema)
@@ -37,9 +42,9 @@ def drop_stream(spark: SparkSession, folder: str, files_per_trigger: int = 1) ->
     return conform_sales(raw)
 
 
-def daily_partials(rows: DataFrame) -> DataFrame:
-    """Sums per sale day and category that merge by addition: the streaming state's rows."""
-    return rows.groupBy(sale_day("date").alias("day"), "category").agg(
+def daily_partials(rows: DataFrame, *by: str) -> DataFrame:
+    """Sums per sale day and category, and per value of ``by``, that merge by addition: the streaming state's rows."""
+    return rows.groupBy(*by, sale_day("date").alias("day"), "category").agg(
         F.sum("amount_usd").alias("revenue"),
         F.sum("profit_usd").alias("profit"),
         F.sum("qty").alias("qty"),
@@ -62,20 +67,22 @@ def merge_partials(parts: DataFrame) -> DataFrame:
 
 
 def daily_state_stream(
-    spark: SparkSession, source: str, folder: str, files_per_trigger: int = 1
+    spark: SparkSession, source: str, folder: str, files_per_trigger: int = FILES_TOGETHER
 ) -> StreamingQuery:
     """Start the stream that upserts each landed file's daily category sums into the state table."""
     state = VersionedTable(spark, f"{folder}/state")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        fresh = daily_partials(batch)
+        own = f"{folder}/files/batch={batch_id}"
+        daily_partials(batch, "landed", "path").write.mode("overwrite").parquet(own)
+        fresh = merge_partials(spark.read.parquet(own))
         prev_version = state.latest(before=batch_id)
         merged = fresh if prev_version is None else merge_partials(state.read(prev_version).unionByName(fresh))
         state.write(merged.coalesce(1), batch_id)
 
+    landed = drop_stream(spark, source, files_per_trigger).select("*", F.col("_metadata.file_modification_time").alias("landed"), F.col("_metadata.file_path").alias("path"))
     return (
-        drop_stream(spark, source, files_per_trigger)
-        .writeStream.foreachBatch(upsert)
+        landed.writeStream.foreachBatch(upsert)
         .option("checkpointLocation", f"{folder}/checkpoint")
         .start()
     )
@@ -85,6 +92,17 @@ def read_daily_state(spark: SparkSession, folder: str, version: int | None = Non
     return VersionedTable(spark, f"{folder}/state").read(version)
 
 
+def landed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files in the state, in the order they landed: ``landed, path``."""
+    return spark.read.parquet(f"{folder}/files").select("landed", "path").distinct().orderBy("landed", "path")
+
+
+def read_state_after(spark: SparkSession, folder: str, landed: dt.datetime, path: str) -> DataFrame:
+    """The state as it was once this file of ``landed_files`` was in, and none that landed later."""
+    files = spark.read.parquet(f"{folder}/files")
+    return merge_partials(files.where(F.struct("landed", "path") <= F.struct(F.lit(landed), F.lit(path))))
+
+
 def state_window(state: DataFrame, months: int = 6) -> SalesWindow:
     """The window of the files landed so far, as rows of daily partial sums.
 

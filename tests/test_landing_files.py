@@ -7,6 +7,7 @@ import pytest
 from ledgerlens.session import job_folder
 from ledgerlens.sources.sales import load_window, scan_sales
 from ledgerlens.streaming import drops, publish, register
+from ledgerlens.streaming.state import VersionedTable
 from tests.helpers import sale, sales_frame
 from tests.oracle import assert_same_rows, rows_of
 
@@ -68,3 +69,30 @@ def test_published_window_after_a_restart(spark):
     drops.run_to_end(publish.publish_window_stream(spark, source, folder))
     assert publish.expired_days(spark, folder) == []  # one run saw all three files and removed what it had written
     assert_same_rows(rows_of(publish.read_published(spark, folder)), rows_of(load_window(spark, source).rows))
+
+
+def test_backlog_is_one_batch_with_a_state_after_each_file(spark):
+    source, folder = job_folder(spark, "test-backlog-drops"), job_folder(spark, "test-backlog")
+    for i, (name, days) in enumerate({"one": OLD, "two": FAR, "three": [OLD[0]]}.items()):
+        land(spark, source, name, days, dt.datetime(2024, 9, 1 + i))
+    drops.run_to_end(drops.daily_state_stream(spark, source, folder))
+    assert len(VersionedTable(spark, f"{folder}/state").versions()) == 1
+    files = drops.landed_files(spark, folder).collect()
+    assert [f.path.split("/")[-2] for f in files] == ["one", "two", "three"]
+
+    def days(state):
+        return {(r.day, r["rows"]) for r in state.collect()}
+
+    after = [days(drops.read_state_after(spark, folder, f.landed, f.path)) for f in files]
+    first = {(d, 1) for d in OLD}
+    assert after == [first, first | {(d, 1) for d in FAR}, {(OLD[0], 2), (OLD[1], 1), (None, 1)} | {(d, 1) for d in FAR}]
+    assert days(drops.read_daily_state(spark, folder)) == after[-1]
+
+
+def test_published_days_expire_when_files_come_one_by_one(spark):
+    source, folder = job_folder(spark, "test-single-drops"), job_folder(spark, "test-single")
+    for i, (name, days) in enumerate({"one": OLD, "two": FAR, "three": [dt.date(2024, 9, 2)]}.items()):
+        land(spark, source, name, days, dt.datetime(2024, 9, 1 + i))
+    drops.run_to_end(publish.publish_window_stream(spark, source, folder, files_per_trigger=1))
+    assert publish.expired_days(spark, folder) == []
+    assert_same_rows(rows_of(publish.read_published(spark, folder)), rows_of(load_window(spark, source).rows))
