@@ -1,15 +1,16 @@
 """Publishing the six-month window table as drop files land.
 
-Each landed file's in-window rows are appended under ``rows/``, partitioned
-by sale day and micro-batch, and a one-row manifest snapshot records the
+The in-window rows of the files that landed since the last micro-batch are
+appended under ``rows/``, partitioned by sale day and micro-batch, and a one-row manifest snapshot records the
 window and the last batch it covers. Readers take the newest manifest and
 read only the day partitions inside its window and the batches it covers,
 so a batch still being written is never seen. When the anchor moves, day
 partitions that this stream wrote and that were out of the window before are
 deleted: a reader of the manifest before the newest one still finds its files.
 Days that an earlier run wrote are never read again, but they stay on disk;
-``expired_days`` lists them for whoever owns the folder. The work per file is
-proportional to that file, not to the table.
+``expired_days`` lists them for whoever owns the folder. The work per batch is
+proportional to its files, not to the table. Files of a backlog are published
+together, up to a thousand at once.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlens.model import ALL_COLUMNS
 from ledgerlens.sources.sales import WINDOW_MONTHS, sale_day
-from ledgerlens.streaming.drops import drop_stream
+from ledgerlens.streaming.drops import FILES_TOGETHER, drop_stream
 from ledgerlens.streaming.state import VersionedTable, hadoop_path
 
 
@@ -35,7 +36,7 @@ def add_months(day: dt.date, months: int) -> dt.date:
 
 
 def publish_window_stream(
-    spark: SparkSession, source: str, folder: str, files_per_trigger: int = 1, months: int = WINDOW_MONTHS
+    spark: SparkSession, source: str, folder: str, files_per_trigger: int = FILES_TOGETHER, months: int = WINDOW_MONTHS
 ) -> StreamingQuery:
     """Start the stream that keeps ``folder`` holding the window of all files landed so far."""
     manifest = VersionedTable(spark, f"{folder}/manifest")
@@ -56,6 +57,7 @@ def publish_window_stream(
             dated.where(F.col("date").between(F.lit(start), F.lit(end)))
             .withColumn("day", F.col("date"))
             .withColumn("batch", F.lit(batch_id))
+            .hint("rebalance", F.col("day"))  # few files a day, and no day too large for a task
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("day", "batch")
