@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlens.sources.sales import WINDOW_MONTHS, SalesWindow, conform_sales, sale_day, trailing_window
-from ledgerlens.streaming.drops import drop_stream
+from ledgerlens.streaming.drops import FILES_TOGETHER, drop_stream
 from ledgerlens.streaming.state import hadoop_path
 
 
-def file_register_stream(spark: SparkSession, source: str, folder: str, files_per_trigger: int = 1) -> StreamingQuery:
+def file_register_stream(spark: SparkSession, source: str, folder: str, files_per_trigger: int = FILES_TOGETHER) -> StreamingQuery:
     """Start the stream that adds every file landing under ``source`` to the register under ``folder``.
 
     A micro-batch writes the rows of its own files to a place of its own, so one
