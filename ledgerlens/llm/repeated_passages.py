@@ -5,11 +5,13 @@ short strings inside it, so equal ones meet wherever they stand. Neighbouring
 strings with the same representative form a stretch, the unit that is shuffled:
 as two hashes and a position, not as text. A stretch with the same content in an
 earlier document is repeated whole. Only where contents differ around a shared
-representative, at the edges of copies, is text compared, by an index of the
-distinct stretches built from their run-length Burrows-Wheeler transform. A
-representative that too many contents surround for one index, as in a passage
-that a large part of all documents has, is split further: each of its strings
-meets its equals by a hash of its own, in any task.
+representative, at the edges of copies, are single strings compared. Neighbouring
+ones are first taken together in pieces of up to eight, cut at fixed distances
+from the representative: only pieces whose common core another document has too
+can hold a shared string. The suffixes that begin there are sorted by their first
+``LENGTH`` bytes, and neighbours that agree in these are copies. That is the same
+for few and for many contents, and a passage that a large part of all documents
+has spreads over many tasks.
 """
 
 from __future__ import annotations
@@ -22,9 +24,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlens.llm.run_length_index import found_earlier
+from ledgerlens.llm.repeats import shared_keys
 from ledgerlens.llm.text import prefix_hash, slices, span_hash, utf8
-from ledgerlens.session import materialize
+from ledgerlens.session import discard, materialize
 
 #: Bytes of a string that counts as a passage.
 LENGTH = 50
@@ -32,8 +34,8 @@ _SHORT = 12
 _SIDE = (LENGTH - _SHORT) // 2  # a string holds this many bytes before its representative or behind it
 _ANY = 0xFFFF  # in the place of a side that is not known
 _MOST = 64  # strings in a stretch; more only occur in periodic text
-_BATCH = 1 << 18
-_INDEXED = 1000  # distinct contents of one representative that an index takes
+_PIECE = 8  # strings that are looked at together; they differ in this many bytes less one, which fit a number
+_CORE = LENGTH - _PIECE + 1  # bytes that all strings of a piece have in common
 
 
 def stretches(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -100,15 +102,14 @@ def _stretch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=["key", "key2", "doc", "item", "sides"])
 
 
-_COPY, _EDGE, _OPEN, _CROWD = 0, 1, 2, 3
+_COPY, _EDGE, _OPEN = 0, 1, 2
 
 
 def _sorted_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From stretches sorted by representative, content and document: copies, edges of copies, and what can't be told here.
 
-    Edges whose representative has more of them than an index takes are a kind of their own.
-    The first and the last representative of a partition may have rows in the
-    next one; their rows are passed on as they are.
+    Only the last kind keeps its hashes. The first and the last representative of a
+    partition may have rows in the next one; their rows are passed on as they are.
     """
     held: list[list[np.ndarray]] = []
     begun = False
@@ -139,11 +140,10 @@ def _sorted_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         runs = np.flatnonzero(new_key)
         run = (np.cumsum(new_key) - 1)[start]
         mixed = _may_share(sides[start], run, len(runs))
-        crowd = (np.bincount(run, mixed, len(runs)) > _INDEXED)[run][np.cumsum(new) - 1]
         edge = (doc == first) & mixed[np.cumsum(new) - 1] & ~opened
-        for kind, chosen in ((_COPY, (doc > first) & ~opened), (_EDGE, edge & ~crowd), (_CROWD, edge & crowd), (_OPEN, opened)):
+        for kind, chosen in ((_COPY, (doc > first) & ~opened), (_EDGE, edge), (_OPEN, opened)):
             if chosen.any():
-                hashes = [x[chosen] if kind else np.zeros(int(chosen.sum()), np.int64) for x in (key, content)]
+                hashes = [x[chosen] if kind == _OPEN else np.zeros(int(chosen.sum()), np.int64) for x in (key, content)]
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in (*hashes, doc[chosen], item[chosen], np.full(int(chosen.sum()), kind, np.int32))], names=["key", "key2", "doc", "item", "kind"])
 
 
@@ -160,59 +160,69 @@ def _may_share(sides: np.ndarray, run: np.ndarray, runs: int) -> np.ndarray:
     return out | unsure[run] & (np.bincount(run, minlength=runs) > 1)[run]
 
 
-def _stretches_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, pa.StructArray]]:
-    """(rows, bytes, where each stretch begins in them, stretches) for documents that come with a list of stretches, slice by slice."""
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(core, doc, place, left, right) of the pieces of documents that come with a list of stretches.
+
+    ``core`` is the hash of the bytes that all strings of a piece have in common,
+    ``left`` and ``right`` are the bytes next to these, each as one number, and
+    ``place`` is where the core begins, times 64, with how far before it the last
+    and the first string of the piece begin.
+    """
     for batch in batches:
         for row, data, at in slices(batch.column("text")):
             rows = batch.slice(row, len(at) - 1)
-            lists = rows.column("stretches")
+            lists = rows.column("items")
             own = np.repeat(np.arange(len(rows)), lists.value_lengths().to_numpy())
-            found = lists.flatten()
-            yield rows.select(["doc"]).take(pa.array(own)), data, at[own] + found.field("item").to_numpy() // 128, found
-
-
-def _edge_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows, data, start, found in _stretches_of(batches):
-        end = start + found.field("item").to_numpy() % 128 + LENGTH - 1
-        out = [data[a:b].tobytes() for a, b in zip(start.tolist(), end.tolist(), strict=True)]
-        yield pa.RecordBatch.from_arrays([found.field("key"), found.field("key2"), rows.column(0), pa.array(out, pa.binary())], names=["key", "key2", "doc", "content"])
-
-
-def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(string, doc, start) for every string of the stretches, by its hash."""
-    for rows, data, begin, found in _stretches_of(batches):
-        item = found.field("item").to_numpy()
-        size = item % 128
-        which = np.repeat(np.arange(len(size)), size)
-        more = np.arange(len(which)) - (np.cumsum(size) - size)[which]
-        at = begin[which] + more
-        string = span_hash(prefix_hash(data), at, at + LENGTH)
-        yield pa.RecordBatch.from_arrays([pa.array(string.view(np.int64)), rows.column(0).take(pa.array(which)), pa.array(item[which] // 128 + more)], names=["string", "doc", "start"])
-
-
-def _edge_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(key, key2, first, size) of runs of strings that an earlier document has, from stretches sorted by key."""
-    held: list[pa.RecordBatch] = []
-    for batch in _with_end(batches):
-        if batch is not None:
-            held.append(batch)
-            if sum(b.nbytes for b in held) < _BATCH:
-                continue
-        if not held:
-            continue
-        rows = pa.concat_batches(held)
-        keys = rows.column(0).to_numpy()
-        stop = len(keys) if batch is None else int(np.searchsorted(keys, keys[-1])) if len(keys) else 0
-        held = [rows.slice(stop)]
-        if not stop:
-            continue
-        rows = rows.slice(0, stop)
-        out = []
-        for i, found in enumerate(found_earlier(rows.column(3).to_pylist(), rows.column(2).to_numpy(), LENGTH)):
-            edges = np.flatnonzero(np.diff(np.concatenate([[0], found.astype(np.int8), [0]])))
-            out += [(i, a, b - a) for a, b in edges.reshape(-1, 2).tolist()]
-        which, first, size = np.array(out, np.int64).reshape(-1, 3).T
-        yield pa.RecordBatch.from_arrays([rows.column(0).take(pa.array(which)), rows.column(1).take(pa.array(which)), pa.array(first), pa.array(size)], names=["key", "key2", "first", "size"])
+            item = lists.flatten().to_numpy()
+            prefix = prefix_hash(data)
+            which, string, anchor = _anchored(prefix, at[own] + item // 128, item % 128)
+            far = anchor - string
+            core = anchor - far // _PIECE * _PIECE
+            new = np.ones(len(string), bool)
+            new[1:] = (core[1:] != core[:-1]) | (which[1:] != which[:-1])
+            first = np.flatnonzero(new)
+            last = np.append(first[1:], len(string)) - 1
+            core, begin = core[first], at[own[which[first]]]
+            place = (core - begin) * 64 + (core - string[last]) * 8 + core - string[first]
+            sides = (_as_number(data, core - _PIECE + 1), _as_number(data, core + _CORE))
+            doc = rows.column("doc").take(pa.array(own[which[first]]))
+            yield pa.RecordBatch.from_arrays([pa.array(span_hash(prefix, core, core + _CORE).view(np.int64)), doc, *map(pa.array, (place, *sides))], names=["core", "doc", "place", "left", "right"])
+
+
+def _anchored(prefix: np.ndarray, start: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(stretch, where it begins, where its first representative stands) for every string of the stretches."""
+    within = LENGTH - _SHORT + 1
+    reach = size + within - 1
+    offset = np.cumsum(reach) - reach
+    stretch = np.repeat(np.arange(len(start)), reach)
+    begin = np.arange(len(stretch)) + (start - offset)[stretch]
+    short = span_hash(prefix, begin, begin + _SHORT)
+    # All strings of a stretch have one representative, so it is the smallest hash of the first of them.
+    least = short[offset] if len(offset) else short
+    for i in range(1, within):
+        least = np.minimum(least, short[offset + i])
+    found = np.flatnonzero(short == least[stretch])
+    which = np.repeat(np.arange(len(start)), size)
+    string = np.arange(len(which)) + (offset - np.cumsum(size) + size)[which]
+    return which, begin[string], begin[found[np.searchsorted(found, string)]]
+
+
+def _as_number(data: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """The bytes from ``start`` on in which strings of a piece may differ, the first one lowest; what lies outside of the data counts for nothing."""
+    out = np.zeros(len(start), np.int64)
+    for i in range(_PIECE - 1):
+        out |= data[np.clip(start + i, 0, len(data) - 1)].astype(np.int64) << (8 * i)
+    return out
+
+
+def _strings(pieces: DataFrame) -> DataFrame:
+    """(key, key2, doc, item): every string of the pieces, where it begins, and two numbers that are equal for equal strings."""
+    back = F.explode(F.expr("sequence(cast(place div 8 % 8 as int), cast(place % 8 as int))"))
+    each = pieces.withColumn("back", back)
+    # So many bytes of a string stand before the core, the others behind it.
+    behind = "shiftleft(right & (shiftleft(1L, 8 * (7 - back)) - 1), 8 * back)"
+    own = F.expr(f"shiftrightunsigned(left, 8 * (7 - back)) | {behind} | shiftleft(cast(back as long), 56)")
+    return each.select(F.col("core").alias("key"), own.alias("key2"), "doc", F.expr("place div 64 - back").alias("item"))
 
 
 def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
@@ -246,32 +256,24 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     found = materialize(ordered.mapInArrow(_sorted_out, "key long, key2 long, doc long, item long, kind int"), "stretches")
     opened = found.where(F.col("kind") == _OPEN)
     firsts = opened.groupBy("key", "key2").agg(F.min("doc").alias("first_doc"))
-    mixed = firsts.groupBy("key").agg(F.count("*").alias("contents")).where("contents > 1").select("key", (F.col("contents") > _INDEXED).alias("crowd"))
+    mixed = firsts.groupBy("key").agg(F.count("*").alias("contents")).where("contents > 1").select("key")
     opened = opened.join(firsts, ["key", "key2"])
     whole = found.where(F.col("kind") == _COPY).select("doc", "item").union(opened.where("doc > first_doc").select("doc", "item"))
     whole = whole.select("doc", F.expr("item div 128").alias("start"), F.expr("item % 128").alias("size"))
 
-    def with_stretches(found: DataFrame, columns: list[str]) -> DataFrame:
-        """Each text once, with its stretches in a list: there are no more of them than bytes."""
-        lists = found.groupBy("doc").agg(F.collect_list(F.struct(*columns)).alias("stretches"))
-        return texts.join(lists.hint("merge"), "doc").select("doc", "text", "stretches")
-
-    # Where contents differ around a representative, one holder of each content is enough.
-    columns = ["key", "key2", "doc", "item"]
-    open_edges = opened.where("doc = first_doc").join(mixed, "key")
-    edges = found.where(F.col("kind") == _EDGE).select(columns).union(open_edges.where("not crowd").select(columns))
-    holders = edges.groupBy("key", "key2").agg(F.min(F.struct("doc", "item")).alias("at")).select("key", "key2", "at.doc", "at.item")
-    contents = with_stretches(holders, ["key", "key2", "item"]).mapInArrow(_edge_texts, "key long, key2 long, doc long, content binary")
-    matches = contents.repartition("key").sortWithinPartitions("key", "doc").mapInArrow(_edge_matches, "key long, key2 long, first long, size long")
-    partly = edges.join(matches, ["key", "key2"]).select("doc", (F.expr("item div 128") + F.col("first")).alias("start"), "size")
-
-    # Where they are too many for an index, every string is looked up by itself.
-    crowd = found.where(F.col("kind") == _CROWD).select("doc", "item").union(open_edges.where("crowd").select("doc", "item"))
-    strings = with_stretches(crowd, ["item"]).mapInArrow(_strings, "string long, doc long, start long")
-    shared = strings.groupBy("string").agg(F.min("doc").alias("first_doc"), F.max("doc").alias("last_doc")).where("first_doc < last_doc")
-    # Dealt anew, so that Spark can split the rows of a string that very many documents have.
-    again = strings.join(shared.select("string", "first_doc").repartition("string"), "string").where("doc > first_doc")
-    partly = partly.union(again.select("doc", "start", F.lit(1).cast("long").alias("size")))
+    # Where contents differ around a representative, the first holders of each are compared. Each text comes
+    # once, with its stretches in a list: there are no more of them than bytes.
+    open_edges = opened.where("doc = first_doc").join(mixed, "key").select("doc", "item")
+    edges = found.where(F.col("kind") == _EDGE).select("doc", "item").union(open_edges)
+    lists = edges.groupBy("doc").agg(F.collect_list("item").alias("items"))
+    cut_up = texts.join(lists.hint("merge"), "doc").select("doc", "text", "items")
+    pieces = materialize(cut_up.mapInArrow(_pieces, "core long, doc long, place long, left long, right long"), "pieces")
+    cores = pieces.groupBy("core").agg(F.min("doc").alias("first_doc"), F.max("doc").alias("last_doc")).where("first_doc < last_doc")
+    # Dealt anew, so that Spark can split the rows of a core that very many documents have.
+    common = pieces.join(cores.select("core").repartition("core"), "core")
+    again = shared_keys(_strings(common), 2, "shared-strings").where("doc > first_doc")
+    discard(pieces)
+    partly = again.select("doc", F.col("item").alias("start"), F.lit(1).cast("long").alias("size"))
 
     spans = whole.union(partly).groupBy("doc").agg(F.collect_list(F.struct("start", "size")).alias("__spans"))
     kept = [f for f in docs.schema if f.name not in added]

@@ -86,6 +86,22 @@ def test_no_index_takes_a_whole_crowd():
     assert max(edges.group_by("key").aggregate([("key2", "count_distinct")])["key2_count_distinct"].to_pylist(), default=0) <= 1000
 
 
+def test_a_crowd_costs_each_document_the_same(spark):
+    """However many contents surround a passage, its strings are taken in pieces, each string once and equal ones alike."""
+    rows = {}
+    for n in (600, 3000):
+        texts = crowded(n)
+        batch = pa.record_batch([pa.array(texts.keys()), pa.array(texts.values())], names=["doc", "text"])
+        found = pa.Table.from_batches(repeated_passages._stretch_rows([batch])).group_by("doc").aggregate([("item", "list")]).sort_by("doc")
+        pieces = pa.Table.from_batches(repeated_passages._pieces([batch.append_column("items", found["item_list"].combine_chunks())]))
+        frame = spark.createDataFrame(pieces.to_pandas())
+        strings = repeated_passages._strings(frame)
+        assert strings.count() == sum(len(t) - 49 for t in texts.values())
+        assert strings.select("key", "key2").distinct().count() == len({t[i : i + 50] for t in texts.values() for i in range(len(t) - 49)})
+        rows[n] = len(pieces)
+    assert 4 * rows[600] < rows[3000] < 6 * rows[600]
+
+
 def test_a_passage_in_every_document(spark):
     texts = crowded(3000)
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(5)
