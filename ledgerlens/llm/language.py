@@ -26,6 +26,8 @@ from ledgerlens.llm.text import LOWER, slices
 ORDER = 2
 #: Documents of each language that training uses at most, the ones with the smallest hashed ids.
 SAMPLE = 400
+#: Bytes of text that are priced at once; each byte has a price in every language.
+PRICED = 1 << 18
 UNKNOWN = "und"
 
 
@@ -163,7 +165,7 @@ def identify(docs: DataFrame, trees: ContextTrees | None, text_col: str = "text"
         own = shared.value
         names = np.array(own.languages, object)
         for batch in batches:
-            bits = np.concatenate([np.zeros((0, len(names))), *(own.code_lengths(data, at) for _, data, at in slices(batch.column(text_col)))])
+            bits = np.concatenate([np.zeros((0, len(names))), *(own.code_lengths(data, at) for _, data, at in slices(batch.column(text_col), PRICED))])
             best = bits.argmin(axis=1)
             sure = 1 / np.exp2(np.clip(bits.min(axis=1)[:, None] - bits, -1000, 0)).sum(axis=1)
             letters = batch.column("__letters").to_numpy(zero_copy_only=False)

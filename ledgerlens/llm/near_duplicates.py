@@ -261,20 +261,22 @@ def _and_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | Non
     yield None
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, near: Likeness) -> DataFrame:
-    """The pairs whose sets are near, as (a, b) of the documents that stand for them."""
+def _verified(pairs: DataFrame, texts: DataFrame, near: Likeness, n: int) -> DataFrame:
+    """The pairs whose sets are near, as (a, b) of the documents that stand for them.
+
+    Texts travel instead of sets of hashes, which take more room and can't be compressed.
+    """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
-            for one, other in zip(batch.column(2), batch.column(3), strict=True):
-                x, y = (np.frombuffer(s.as_buffer(), "<u8") for s in (one, other))
+            for x, y in zip(shingle_sets(batch.column(2), n), shingle_sets(batch.column(3), n), strict=True):
                 keep.append(bool(near.overlaps(len(np.intersect1d(x, y, assume_unique=True)), len(x) + len(y))))
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
-    left = sets.select(F.col("same").alias("a"), F.col("doc").alias("doc_a"), F.col("shingles").alias("set_a"))
-    right = sets.select(F.col("same").alias("b"), F.col("doc").alias("doc_b"), F.col("shingles").alias("set_b"))
-    both = pairs.select("a", "b").join(left, "a").join(right, "b").select(F.col("doc_a").alias("a"), F.col("doc_b").alias("b"), "set_a", "set_b")
+    left = texts.select(F.col("same").alias("a"), F.col("doc").alias("doc_a"), F.col("text").alias("text_a"))
+    right = texts.select(F.col("same").alias("b"), F.col("doc").alias("doc_b"), F.col("text").alias("text_b"))
+    both = pairs.select("a", "b").join(left, "a").join(right, "b").select(F.col("doc_a").alias("a"), F.col("doc_b").alias("b"), "text_a", "text_b")
     return both.mapInArrow(compare, "a long, b long")
 
 
@@ -292,31 +294,28 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, n: int = 5, id_col
     points = materialize(_points(docs, near, n, id_col, text_col), "points")
     groups = materialize(points.where("same is not null and doc is not null").groupBy("same").agg(F.min("doc").alias("doc"), F.max("size").alias("size"), F.max("point").alias("point")), "equal-sets")
     keys = points.where("doc is not null").select(F.explode("keys").alias("key"), F.lit(0).cast("long").alias("key2"), F.col("same").alias("doc"), F.lit(0).cast("long").alias("item"))
-    met = shared_keys(keys, 2, "meeting-keys").select("key", F.col("doc").alias("same")).distinct()
+    shared = shared_keys(keys, 2, "meeting-keys")
+    met = materialize(shared.select("key", F.col("doc").alias("same")).distinct(), "met")
+    # Keys and points take more room than all that is needed of the documents from here on.
+    sizes = materialize(points.select("doc", "size", "same"), "sizes")
+    discard(shared, points)
     # Near copies meet at many keys; of those with equal members, one is enough.
-    met = materialize(met, "met")
     members = met.groupBy("key").agg(F.count("*").alias("n"), F.sum(F.xxhash64("same").cast("decimal(20,0)")).alias("members"))
     blocks = met.join(members.groupBy("n", "members").agg(F.min("key").alias("key")), "key").join(groups.drop("doc"), "same")
     blocks = materialize(blocks.select("key", "same", "size", "point", "n"), "blocks")
     discard(met)
 
     wanted = blocks.select("same").distinct().join(groups.select("same", "doc"), "same")
-    texts = docs.select(F.col(id_col).cast("long").alias("doc"), text_col).join(wanted.hint("merge"), "doc")
-
-    def collect_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [s.astype("<u8").tobytes() for s in shingle_sets(batch.column(2), n)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(sets, pa.binary())], names=["same", "doc", "shingles"])
-
-    sets = materialize(texts.select("same", "doc", text_col).mapInArrow(collect_sets, "same long, doc long, shingles binary"), "sets")
-    links = materialize(_verified(_search(dealt(blocks).withColumn("label", F.col("same")), near, all_pairs=False), sets, near), "links")
+    texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text")).join(wanted.hint("merge"), "doc")
+    texts = materialize(texts.select("same", "doc", "text"), "texts")
+    links = materialize(_verified(_search(dealt(blocks).withColumn("label", F.col("same")), near, all_pairs=False), texts, near, n), "links")
     linked = components(links)
     label = groups.select("same", "doc").join(linked.select(F.col("node").alias("doc"), "component"), "doc", "left").select("same", F.coalesce("component", "doc").alias("label"))
     apart = materialize(blocks.join(label, "same"), "labelled-blocks")
-    more = materialize(_verified(_search(tiled(apart), near, all_pairs=True), sets, near), "links")
+    more = materialize(_verified(_search(tiled(apart), near, all_pairs=True), texts, near, n), "links")
     joined = linked if more.isEmpty() else components(links.union(more))
 
     own = groups.select("same", F.col("doc").alias("node")).join(joined, "node", "left").select("same", F.coalesce("component", "node").alias("component"))
-    out = materialize(points.select("doc", "size", "same").join(own, "same", "left").select("doc", "size", "component"), "near-groups")
-    discard(points, groups, blocks, sets, apart, links, more, linked, joined)
+    out = materialize(sizes.join(own, "same", "left").select("doc", "size", "component"), "near-groups")
+    discard(sizes, groups, blocks, texts, apart, links, more, linked, joined)
     return out.select(F.col("doc").alias(id_col), F.col("size").alias("n_shingles"), F.coalesce("component", "doc").alias("component_id"))

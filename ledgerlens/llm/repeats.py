@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.session import materialize
+from ledgerlens.session import materialize, stands_for
 
 _FOUND, _OPEN, _TOTAL = 0, 1, 2
 _SCHEMA = "key long, key2 long, doc long, item long, first_doc long, n_docs long, kind int"
@@ -30,7 +30,8 @@ def shared_keys(rows: DataFrame, min_docs: int, job: str, both: bool = True) ->
 
     With ``both`` the key is the pair of key and key2, else key alone.
     ``first_doc`` is the smallest document with the key. Rows that repeat are
-    all returned; a document counts once for a key. No rows give no rows.
+    all returned; a document counts once for a key. No rows give no rows. The
+    result is read from a table that ``discard`` of it removes.
     """
     keys = ["key", "key2"] if both else ["key"]
     ordered = rows.select("key", "key2", "doc", "item").repartitionByRange(*keys, "doc").sortWithinPartitions(*keys, "doc", "item")
@@ -45,7 +46,7 @@ def shared_keys(rows: DataFrame, min_docs: int, job: str, both: bool = True) ->
     )
     columns = ["key", "key2", "doc", "item", "first_doc"]
     opened = found.where(F.col("kind") == _OPEN).drop("first_doc").join(F.broadcast(ends), keys)
-    return found.where(F.col("kind") == _FOUND).select(columns).unionByName(opened.select(columns))
+    return stands_for(found.where(F.col("kind") == _FOUND).select(columns).unionByName(opened.select(columns)), found)
 
 
 class _Run:

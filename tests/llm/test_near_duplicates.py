@@ -2,6 +2,7 @@
 
 import random
 import re
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +10,7 @@ import pytest
 
 from ledgerlens.llm import jobs
 from ledgerlens.llm.near_duplicates import BLOCK, Likeness, dealt, meeting_keys, near_duplicate_groups, shingle_sets, tiled
+from ledgerlens.session import checkpoint_root
 
 
 def all_pairs(texts, percent, n):
@@ -123,3 +125,13 @@ def test_documents_table(spark, tables_dir):
     texts = {r.doc_id: r.text for r in jobs.table(spark, tables_dir, "documents").select("doc_id", "text").collect()}
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in jobs.near_copies(spark, tables_dir).collect()}
     assert got == all_pairs(texts, 90, 3)
+
+
+def test_only_the_result_stays_on_disk(spark):
+    """Keys, points and texts that the search wrote on its way are gone once the groups are known."""
+    written = lambda: {(p.parts[-3], p.parts[-2]) for p in Path(checkpoint_root(spark).removeprefix("file:")).rglob("*.parquet")}
+    before = written()
+    docs = spark.createDataFrame([(i, " ".join(f"w{i // 2}x{j}" for j in range(40)) + (" end" if i % 2 else "")) for i in range(20)], "doc_id long, text string")
+    found = near_duplicate_groups(docs, 80, 5)
+    assert {r.doc_id: r.component_id for r in found.collect()} == {i: i // 2 * 2 for i in range(20)}
+    assert [job for job, _ in written() - before] == ["near-groups"]
