@@ -50,6 +50,16 @@ def undated(date: str = "date") -> Column:
     return F.col(date).isNull() | (sale_day(date) == F.lit("1970-01-01").cast("date"))
 
 
+def parted_clean_sales(raw: DataFrame) -> DataFrame:
+    """The clean sales with their part and month, rows of neighbouring days together.
+
+    Copies of a sale have the same date. Rows are therefore moved once, by
+    ranges of dates, both to find copies and to write few files for each month.
+    """
+    clean = drop_relanded_copies(one_spelling(raw).repartitionByRange("date"))
+    return clean.withColumn(_PART, F.when(undated(), SET_ASIDE).otherwise(SALES)).withColumn(_MONTH, F.date_format("date", "yyyy-MM"))
+
+
 def write_clean_sales(raw: DataFrame, folder: str) -> None:
     """Write a clean copy of the sales under ``folder``: one spelling a member, no re-delivered copies, undated rows set aside.
 
@@ -57,11 +67,9 @@ def write_clean_sales(raw: DataFrame, folder: str) -> None:
     part for the rows set aside. It takes the place of the version before as a
     whole once it is complete; a run that fails leaves that one in use.
     """
-    clean = drop_relanded_copies(one_spelling(raw))
-    parted = clean.withColumn(_PART, F.when(undated(), SET_ASIDE).otherwise(SALES)).withColumn(_MONTH, F.date_format("date", "yyyy-MM"))
     table = VersionedTable(raw.sparkSession, folder)
     newest = table.latest()
-    table.write(parted.hint("rebalance", _PART, _MONTH), 0 if newest is None else newest + 1, partition_by=(_PART, _MONTH))
+    table.write(parted_clean_sales(raw), 0 if newest is None else newest + 1, partition_by=(_PART, _MONTH))
 
 
 def read_clean_sales(spark: SparkSession, folder: str, part: str = SALES) -> DataFrame:

@@ -37,6 +37,12 @@ def test_clean_sales_keep_their_laws(spark, data_root, tables):
     assert cleaning.read_clean_sales(spark, folder, cleaning.SET_ASIDE).count() == 0
 
 
+def test_cleaning_moves_the_sales_once(spark):
+    rows = [sale(dt.date(2024, 6, d), c, "i", 1.0, 1.0, 1.0, 1.0) for d, c in ((1, "tea"), (2, "Tea"), (3, "tea"))]
+    plan = cleaning.parted_clean_sales(sales_frame(spark, rows))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("rangepartitioning(") == 1 and "hashpartitioning(" not in plan
+
+
 def test_common_spelling_wins_and_ties_go_to_the_first(spark):
     day = dt.date(2024, 6, 1)
     rows = [sale(day, c, f"i{i}", 1.0, 1.0, 1.0, 1.0) for i, c in enumerate([" Tea", "tea", "tea", "ÉTÉ", "été", "a  b", "a b", None])]
