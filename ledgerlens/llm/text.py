@@ -40,6 +40,7 @@ def utf8(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
 
 def slices(column: pa.Array | pa.ChunkedArray, most: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(first row, bytes, offsets) of runs of whole rows with about ``most`` bytes each."""
+    pa.default_memory_pool().release_unused()  # workers live on between tasks: give back what earlier batches took
     data, at = utf8(column)
     row, rows = 0, len(at) - 1
     while row < rows:

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 import tiktoken
 
-from ledgerlens.llm import bpe, jobs
+from ledgerlens.llm import bpe, jobs, text
 from ledgerlens.llm.bpe import decode_tokens, encode_texts, read_ranks
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -69,3 +69,16 @@ def test_documents_table(spark, tables_dir, reference):
         ids = np.array(reference.encode_ordinary(text or ""), "<u4")
         assert (got[doc].n_tokens, got[doc].ids_sha256) == (len(ids), hashlib.sha256(ids.tobytes()).hexdigest())
         assert got[doc].decoded_sha256 == hashlib.sha256((text or "").encode()).hexdigest()
+
+
+def test_unused_memory_goes_back_before_each_column(monkeypatch):
+    given_back = []
+
+    class Pool:
+        def release_unused(self):
+            given_back.append(True)
+
+    monkeypatch.setattr(pa, "default_memory_pool", Pool)
+    for texts in (["a b", "c"], []):
+        list(text.slices(pa.array(texts, pa.string())))
+    assert len(given_back) == 2
